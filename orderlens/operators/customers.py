@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import COMPLETED, money, month_label, month_start, pct
+from orderlens.functions.reference_sql import month, pct_of, with_shop
 from orderlens.operators.sales import completed_order_totals
 from orderlens.sources.tables import ShopTables, distinct_orders
 
@@ -150,3 +151,75 @@ def basket_size_distribution(t: ShopTables) -> DataFrame:
     counts = per_order.groupBy("lines").agg(F.count("*").alias("orders"))
     return counts.select(F.col("lines").cast("long").alias("lines"), F.col("orders").cast("long").alias("orders"),
                          _share_within("orders").alias("pct_of_orders"))
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each report returns.
+STATUS_BREAKDOWN_SQL = with_shop(f"""
+SELECT status, count(*) AS order_count,
+       {pct_of('count(*)', '(SELECT count(DISTINCT order_id) FROM order_headers)')} AS pct_of_all_orders
+FROM oh GROUP BY status ORDER BY order_count DESC""")
+
+STATUS_BREAKDOWN_BY_MONTH_SQL = with_shop(f""",
+g AS (SELECT {month('order_date')} AS month, status, count(*) AS order_count
+      FROM oh WHERE order_date IS NOT NULL GROUP BY 1, 2)
+SELECT month, status, order_count,
+       {pct_of('order_count', 'sum(order_count) OVER (PARTITION BY month)')} AS pct_of_month_orders
+FROM g""")
+
+STATUS_BREAKDOWN_BY_STATE_SQL = with_shop(f""",
+g AS (SELECT c.state, oh.status, count(DISTINCT oh.order_id) AS order_count
+      FROM oh JOIN customers c USING (customer_id) GROUP BY 1, 2)
+SELECT state, status, order_count,
+       {pct_of('order_count', 'sum(order_count) OVER (PARTITION BY state)')} AS pct_of_state_orders
+FROM g""")
+
+ORDERS_PER_CUSTOMER_SQL = """
+SELECT customer_id, count(DISTINCT order_id) AS orders,
+       count(DISTINCT order_id) FILTER (WHERE status = 'completed') AS completed_orders
+FROM order_headers GROUP BY customer_id"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH n AS (SELECT customer_id, count(DISTINCT order_id) AS n FROM order_headers GROUP BY 1)
+SELECT count(*) AS total_customers, CAST(sum(CASE WHEN n > 1 THEN 1 ELSE 0 END) AS BIGINT) AS repeat_customers,
+       {pct_of('sum(CASE WHEN n > 1 THEN 1 ELSE 0 END)', 'count(*)')} AS repeat_rate_pct
+FROM n"""
+
+_SPEND = """,
+sp AS (SELECT c.customer_id, c.customer_name, c.state, count(DISTINCT cl.order_id) AS completed_orders,
+              sum(cl.amount) AS spend
+       FROM cl JOIN customers c USING (customer_id)
+       GROUP BY c.customer_id, c.customer_name, c.state)
+"""
+
+CUSTOMER_LIFETIME_SPEND_SQL = with_shop(_SPEND + """
+SELECT customer_id, customer_name, state, completed_orders, CAST(spend AS DOUBLE) AS lifetime_spend FROM sp""")
+
+TOP_CUSTOMERS_BY_STATE_SQL = with_shop(_SPEND + """,
+r AS (SELECT *, rank() OVER (PARTITION BY state ORDER BY spend DESC NULLS LAST) AS rk FROM sp)
+SELECT state, customer_name, CAST(spend AS DOUBLE) AS lifetime_spend, CAST(rk AS BIGINT) AS rank_in_state
+FROM r WHERE rk <= 3 ORDER BY state, rk""")
+
+LAST_COMPLETED_ORDER_SQL = """
+SELECT customer_id, max(order_date) AS last_order_date FROM order_headers
+WHERE status = 'completed' AND order_date IS NOT NULL GROUP BY customer_id"""
+
+INACTIVE_CUSTOMERS_SQL = """
+SELECT customer_id, customer_name, signup_date FROM customers c
+WHERE NOT EXISTS (SELECT 1 FROM order_headers o WHERE o.customer_id = c.customer_id)"""
+
+CUSTOMER_ORDER_GAPS_SQL = with_shop(""",
+d AS (SELECT customer_id, order_date FROM oh WHERE status = 'completed' AND order_date IS NOT NULL),
+g AS (SELECT customer_id, order_date,
+             order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap FROM d)
+SELECT customer_id, count(*) AS completed_orders, min(order_date) AS first_order_date,
+       max(order_date) AS last_order_date,
+       CAST(max(order_date) - min(order_date) AS DOUBLE) / (count(*) - 1) AS mean_gap_days,
+       CAST(coalesce(max(gap), 0) AS BIGINT) AS max_gap_days
+FROM g GROUP BY customer_id HAVING count(*) >= 2""")
+
+BASKET_SIZE_DISTRIBUTION_SQL = with_shop(f""",
+n AS (SELECT o.order_id, count(ol.order_item_id) AS lines
+      FROM (SELECT DISTINCT order_id FROM oh WHERE status = 'completed') o LEFT JOIN ol USING (order_id)
+      GROUP BY o.order_id)
+SELECT lines, count(*) AS orders, {pct_of('count(*)', 'sum(count(*)) OVER ()')} AS pct_of_orders
+FROM n GROUP BY lines""")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import ALLOWED_STATUSES, money, pct, rounded_ratio
+from orderlens.functions.reference_sql import cents, hundredths, pct_of, with_shop
 from orderlens.operators.sales import _orders_with_status, completed_line_amounts
 from orderlens.sources.tables import ShopTables
 
@@ -108,3 +109,57 @@ def return_rate_by_product(t: ShopTables) -> DataFrame:
                     F.col("cancelled_orders").cast("long").alias("cancelled_orders"),
                     pct(F.col("returned_orders"), o).alias("return_rate_pct"),
                     pct(F.col("cancelled_orders"), o).alias("cancel_rate_pct")))
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each report returns.
+_PRODUCT_SALES = """,
+ps AS (SELECT p.product_id, p.product_name, p.category, sum(cl.quantity) AS units_sold, sum(cl.amount) AS revenue
+       FROM cl JOIN products p USING (product_id)
+       GROUP BY p.product_id, p.product_name, p.category)
+"""
+
+TOP_PRODUCTS_SQL = with_shop(_PRODUCT_SALES + """
+SELECT product_name, category, CAST(units_sold AS BIGINT) AS units_sold, CAST(revenue AS DOUBLE) AS revenue
+FROM ps ORDER BY ps.revenue DESC NULLS LAST, product_id LIMIT 10""")
+
+PRODUCT_REVENUE_RANKING_SQL = with_shop(_PRODUCT_SALES + """
+SELECT product_id, product_name, category, CAST(units_sold AS BIGINT) AS units_sold,
+       CAST(revenue AS DOUBLE) AS revenue,
+       CAST(rank() OVER (ORDER BY revenue DESC NULLS LAST) AS BIGINT) AS revenue_rank
+FROM ps""")
+
+CATEGORY_TOP_PRODUCTS_SQL = with_shop(_PRODUCT_SALES + """,
+r AS (SELECT *, rank() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST) AS rk FROM ps)
+SELECT category, product_id, product_name, CAST(revenue AS DOUBLE) AS revenue, CAST(rk AS BIGINT) AS rank_in_category
+FROM r WHERE rk <= 3""")
+
+CATEGORY_SHARE_SQL = with_shop(f"""
+SELECT p.category, CAST(sum(cl.amount) AS DOUBLE) AS category_revenue,
+       {pct_of(cents('sum(cl.amount)'), cents('(SELECT sum(amount) FROM cl)'))} AS pct_of_total_revenue
+FROM cl JOIN products p USING (product_id)
+GROUP BY p.category
+ORDER BY sum(cl.amount) DESC""")
+
+SALE_PRICE_DISCOUNT_BY_PRODUCT_SQL = with_shop(f""",
+s AS (SELECT product_id, sum(quantity) AS units, sum(amount) AS sales FROM cl
+      WHERE quantity IS NOT NULL AND unit_price IS NOT NULL GROUP BY 1),
+j AS (SELECT s.*, p.product_name, CAST(p.unit_price AS DECIMAL(12,2)) AS list_price
+      FROM s JOIN products p USING (product_id))
+SELECT product_id, product_name, CAST(list_price AS DOUBLE) AS list_price, CAST(units AS BIGINT) AS units,
+       CAST(sales AS DOUBLE) AS sales,
+       CASE WHEN units > 0 THEN {hundredths(cents('sales'), 'units')} END AS avg_sale_price,
+       CASE WHEN units > 0 AND list_price <> 0 THEN
+            {pct_of(f"units * {cents('list_price')} - {cents('sales')}", f"units * {cents('list_price')}")} END
+            AS discount_pct
+FROM j""")
+
+RETURN_RATE_BY_PRODUCT_SQL = with_shop(f""",
+pairs AS (SELECT DISTINCT ol.product_id, oh.order_id, oh.status FROM ol JOIN oh USING (order_id)
+          WHERE oh.status IN ('completed', 'cancelled', 'returned')),
+g AS (SELECT product_id, count(*) AS orders, count(*) FILTER (WHERE status = 'returned') AS returned_orders,
+             count(*) FILTER (WHERE status = 'cancelled') AS cancelled_orders
+      FROM pairs GROUP BY 1)
+SELECT g.product_id, p.product_name, orders, returned_orders, cancelled_orders,
+       {pct_of('returned_orders', 'orders')} AS return_rate_pct,
+       {pct_of('cancelled_orders', 'orders')} AS cancel_rate_pct
+FROM g JOIN products p USING (product_id)""")

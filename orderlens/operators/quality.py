@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import (
     ALLOWED_STATUSES, month_label, month_start, pct, utc_date, utc_midnight_micros)
+from orderlens.functions.reference_sql import month, pct_of
 from orderlens.sources import schema as S
 from orderlens.sources.tables import ShopTables, distinct_lines, distinct_orders
 
@@ -122,3 +123,62 @@ def late_arrivals_by_month(t: ShopTables) -> DataFrame:
                              pct(F.col("late"), F.col("orders")).alias("pct_late"),
                              F.col("max_delay").cast("long").alias("max_delay_days"), "month_start")
             .orderBy("month_start").drop("month_start"))
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each audit returns.
+def _not_null_sql() -> str:
+    parts = []
+    for name in S.SHOP_TABLES:
+        for field in S.CANONICAL_SCHEMAS[name].fields:
+            parts.append(f"SELECT '{name}' AS table_name, '{field.name}' AS column_name, "
+                         f"count(*) FILTER (WHERE {field.name} IS NULL) AS violations FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_NOT_NULL_SQL = _not_null_sql()
+
+CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, '{S.KEYS[name]}' AS column_name, "
+    f"(SELECT count(*) FROM (SELECT {S.KEYS[name]} FROM {name} WHERE {S.KEYS[name]} IS NOT NULL "
+    f"GROUP BY 1 HAVING count(*) > 1)) AS violations"
+    for name in S.SHOP_TABLES)
+
+CHECK_STATUS_DOMAIN_SQL = """
+SELECT 'order_headers' AS table_name, 'status' AS column_name,
+       count(*) FILTER (WHERE status IS NOT NULL AND status NOT IN ('completed', 'cancelled', 'returned'))
+       AS violations
+FROM order_headers"""
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS table_name, '{column}' AS column_name, "
+    f"(SELECT count(*) FROM {child} x WHERE x.{column} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {parent} p WHERE p.{parent_key} = x.{column})) AS violations"
+    for child, column, parent, parent_key in S.FOREIGN_KEYS)
+
+DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, {key} AS key_value, count(*) AS copies, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name} y WHERE y.{key} = x.{key})) AS distinct_rows "
+    f"FROM {name} x WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"
+    for name, key in S.KEYS.items())
+
+ORPHAN_ORDER_LINES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines)
+SELECT order_item_id, order_id, product_id, quantity, unit_price,
+       order_id NOT IN (SELECT order_id FROM order_headers) AS missing_order,
+       product_id NOT IN (SELECT product_id FROM products) AS missing_product
+FROM l
+WHERE order_id NOT IN (SELECT order_id FROM order_headers) OR product_id NOT IN (SELECT product_id FROM products)"""
+
+TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in S.SHOP_TABLES)
+
+LATE_ARRIVALS_BY_MONTH_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, order_date, loaded_at FROM order_headers WHERE order_date IS NOT NULL),
+x AS (SELECT {month('order_date')} AS month,
+             epoch_us(loaded_at) >= epoch_us(CAST(date_trunc('month', order_date) + INTERVAL 1 MONTH AS TIMESTAMP))
+             AS late,
+             epoch_us(loaded_at) // 86400000000 - epoch_us(CAST(order_date AS TIMESTAMP)) // 86400000000 AS delay
+      FROM o)
+SELECT month, count(*) AS orders, count(*) FILTER (WHERE late) AS arrived_after_month_end,
+       {pct_of('count(*) FILTER (WHERE late)', 'count(*)')} AS pct_late, CAST(max(delay) AS BIGINT) AS max_delay_days
+FROM x GROUP BY month ORDER BY month"""

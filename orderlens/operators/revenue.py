@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import month_label, month_start, money, pct, rounded_ratio
+from orderlens.functions.reference_sql import cents, hundredths, month, pct_of, with_shop
 from orderlens.operators.sales import completed_line_amounts, completed_order_totals, order_line_totals
 from orderlens.sources.tables import ShopTables
 
@@ -152,3 +153,69 @@ def new_vs_returning_revenue(t: ShopTables) -> DataFrame:
                     F.col("new_buyers").cast("long").alias("new_buyers"),
                     F.col("returning_buyers").cast("long").alias("returning_buyers"), "month_start")
             .orderBy("month_start").drop("month_start"))
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each report returns.
+_MONTHLY = """,
+m AS (SELECT date_trunc('month', order_date) AS ms, sum(amount) AS revenue, count(DISTINCT order_id) AS orders
+      FROM cl WHERE order_date IS NOT NULL GROUP BY 1)
+"""
+
+MONTHLY_REVENUE_SQL = with_shop(_MONTHLY + f"""
+SELECT {month('ms')} AS month, CAST(revenue AS DOUBLE) AS revenue, orders FROM m ORDER BY ms""")
+
+CUMULATIVE_REVENUE_SQL = with_shop(_MONTHLY + f"""
+SELECT {month('ms')} AS month, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(sum(revenue) OVER (ORDER BY ms) AS DOUBLE) AS cumulative_revenue
+FROM m ORDER BY ms""")
+
+REVENUE_GROWTH_SQL = with_shop(_MONTHLY + f""",
+g AS (SELECT ms, revenue, lag(revenue) OVER (ORDER BY ms) AS prev FROM m)
+SELECT {month('ms')} AS month, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(revenue - prev AS DOUBLE) AS change_vs_prev_month,
+       {pct_of(cents('revenue - prev'), cents('prev'))} AS pct_change_vs_prev_month
+FROM g ORDER BY ms""")
+
+REVENUE_OVERVIEW_SQL = with_shop(_MONTHLY + f"""
+SELECT {month('ms')} AS month, CAST(revenue AS DOUBLE) AS revenue, orders,
+       CAST(sum(revenue) OVER (ORDER BY ms) AS DOUBLE) AS cumulative_revenue,
+       CAST(revenue - lag(revenue) OVER (ORDER BY ms) AS DOUBLE) AS change_vs_prev_month
+FROM m ORDER BY ms""")
+
+AVERAGE_ORDER_VALUE_BY_MONTH_SQL = with_shop(_MONTHLY + f"""
+SELECT {month('ms')} AS month, CAST(revenue AS DOUBLE) AS revenue, orders,
+       {hundredths(cents('revenue'), 'orders')} AS avg_order_value
+FROM m ORDER BY ms""")
+
+LOST_REVENUE_BY_MONTH_SQL = with_shop(f"""
+SELECT {month('oh.order_date')} AS month, oh.status,
+       CAST(sum(ol.quantity * ol.unit_price) AS DOUBLE) AS lost_revenue, count(DISTINCT oh.order_id) AS orders
+FROM ol JOIN oh USING (order_id)
+WHERE oh.status IN ('cancelled', 'returned') AND oh.order_date IS NOT NULL
+GROUP BY 1, 2""")
+
+CATEGORY_MONTHLY_REVENUE_SQL = with_shop(f"""
+SELECT {month('cl.order_date')} AS month, p.category, CAST(sum(cl.amount) AS DOUBLE) AS revenue,
+       count(DISTINCT cl.order_id) AS orders
+FROM cl JOIN products p USING (product_id)
+WHERE cl.order_date IS NOT NULL
+GROUP BY 1, 2""")
+
+STATE_MONTHLY_REVENUE_SQL = with_shop(f"""
+SELECT c.state, {month('cl.order_date')} AS month, CAST(sum(cl.amount) AS DOUBLE) AS revenue,
+       count(DISTINCT cl.customer_id) AS buyers
+FROM cl JOIN customers c USING (customer_id)
+WHERE cl.order_date IS NOT NULL
+GROUP BY 1, 2""")
+
+NEW_VS_RETURNING_REVENUE_SQL = with_shop(f""",
+firsts AS (SELECT customer_id, {month('min(order_date)')} AS first_month
+           FROM oh WHERE status = 'completed' AND order_date IS NOT NULL GROUP BY 1),
+x AS (SELECT {month('cl.order_date')} AS month, cl.customer_id, cl.amount, f.first_month
+      FROM cl JOIN firsts f USING (customer_id) WHERE cl.order_date IS NOT NULL)
+SELECT month,
+       CAST(coalesce(sum(amount) FILTER (WHERE month = first_month), 0) AS DOUBLE) AS new_revenue,
+       CAST(coalesce(sum(amount) FILTER (WHERE month > first_month), 0) AS DOUBLE) AS returning_revenue,
+       count(DISTINCT customer_id) FILTER (WHERE month = first_month) AS new_buyers,
+       count(DISTINCT customer_id) FILTER (WHERE month > first_month) AS returning_buyers
+FROM x GROUP BY month ORDER BY month""")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import COMPLETED, line_amount
+from orderlens.functions.reference_sql import with_shop
 from orderlens.sources.tables import ShopTables
 
 
@@ -66,3 +67,10 @@ def order_line_totals(t: ShopTables, statuses: Iterable[str] = (COMPLETED,),
 def completed_order_totals(t: ShopTables, keep_orders_without_lines: bool = False) -> DataFrame:
     """:func:`order_line_totals` for completed orders."""
     return order_line_totals(t, [COMPLETED], keep_orders_without_lines)
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the sales fact holds.
+COMPLETED_LINE_AMOUNTS_SQL = with_shop("""
+SELECT order_item_id, order_id, customer_id, order_date, product_id, quantity, unit_price,
+       CAST(amount AS DECIMAL(23,2)) AS amount
+FROM cl""")

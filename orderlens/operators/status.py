@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import ALLOWED_STATUSES, pct
+from orderlens.functions.reference_sql import pct_of
 from orderlens.sources.tables import ShopTables, distinct_changes, distinct_orders
 
 
@@ -67,3 +68,24 @@ def current_status_breakdown(t: ShopTables) -> DataFrame:
     return (counts.select("status", F.col("order_count").cast("long").alias("order_count"),
                           pct(F.col("order_count"), total).alias("pct_of_all_orders"))
             .orderBy(F.desc("order_count"), F.asc_nulls_last("status")))
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each report returns.
+_CURRENT = """
+WITH oh AS (SELECT DISTINCT order_id, customer_id, order_date, status FROM order_headers),
+ch AS (SELECT DISTINCT * FROM order_status_changes
+       WHERE status IN ('completed', 'cancelled', 'returned')
+         AND order_id IN (SELECT order_id FROM order_headers)),
+latest AS (SELECT order_id, status, changed_at FROM (
+             SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_id DESC) AS rn
+             FROM ch) WHERE rn = 1),
+cur AS (SELECT oh.order_id, oh.customer_id, oh.order_date, coalesce(l.status, oh.status) AS status,
+               l.changed_at AS status_changed_at
+        FROM oh LEFT JOIN latest l USING (order_id))
+"""
+
+APPLY_STATUS_CHANGES_SQL = _CURRENT + "SELECT * FROM cur"
+
+CURRENT_STATUS_BREAKDOWN_SQL = _CURRENT + f"""
+SELECT status, count(*) AS order_count, {pct_of('count(*)', '(SELECT count(*) FROM cur)')} AS pct_of_all_orders
+FROM cur GROUP BY status ORDER BY order_count DESC"""
