@@ -13,7 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import approx, cohorts, customers, products, quality, revenue, rfm, sales, status
-from orderlens.sources.tables import read_shop_tables
+from orderlens.plans import reports
+from orderlens.session import scratch_path
+from orderlens.sources import loading, writers
+from orderlens.sources import schema as S
+from orderlens.sources.store import TableStore
+from orderlens.sources.tables import describe_tables, read_raw_table, read_shop_tables
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -92,3 +97,58 @@ approx_monthly_active_customers = on_tables(approx.approx_monthly_active_custome
 approx_buyers_by_state = on_tables(approx.approx_buyers_by_state)
 approx_spend_quantiles = on_tables(approx.approx_spend_quantiles)
 approx_top_products = on_tables(approx.approx_top_products)
+
+
+# Sinks: each run writes under a fresh folder in the cluster's shared
+# checkpoint location and returns what it reads back.
+def _store(spark: SparkSession, name: str) -> TableStore:
+    return TableStore(spark, scratch_path(spark, name))
+
+
+def _raw(spark: SparkSession, path: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
+    return {name: read_raw_table(spark, path, name) for name in names}
+
+
+def read_shop_tables_report(spark: SparkSession, path: str) -> DataFrame:
+    """Typed scan of the four shop tables: each canonical column's type and the rows read."""
+    return describe_tables(read_shop_tables(spark, path, with_status_changes=False))
+
+
+def write_shop_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Replace-and-load the four shop tables into a fresh store and report the rows read back."""
+    return writers.write_shop_tables(read_shop_tables(spark, path), _store(spark, "shop-tables"))
+
+
+def write_clustered_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Write the shop tables split by order month and clustered by order id; rows per month folder."""
+    return writers.write_clustered_tables(read_shop_tables(spark, path), _store(spark, "clustered-tables"))
+
+
+def load_shop_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Validate and load the raw shop tables, quarantining rejected rows; counts per table."""
+    return loading.load_shop_tables(_raw(spark, path, S.SHOP_TABLES), _store(spark, "shop-load"))
+
+
+def dedupe_raw_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Write the distinct rows of the five raw tables; counts of rows removed per table."""
+    return writers.dedupe_raw_tables(_raw(spark, path, S.RAW_TABLES), _store(spark, "deduped-tables"))
+
+
+def query_report_batch(spark: SparkSession, path: str) -> DataFrame:
+    """Compute and write the ten batch-report analyses; rows written per report."""
+    return reports.query_report_batch(read_shop_tables(spark, path), _store(spark, "report-batch"))
+
+
+def dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
+    """Refresh the seven dashboard tables; rows written per table."""
+    return reports.dashboard_refresh(read_shop_tables(spark, path), _store(spark, "dashboard"))
+
+
+def write_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Compute and write all fourteen analyses; rows written per analysis."""
+    return reports.write_reports(read_shop_tables(spark, path), _store(spark, "reports"))
+
+
+def run_sql(spark: SparkSession, path: str) -> DataFrame:
+    """Run the sample ad-hoc statement over the shop tables registered under their names."""
+    return reports.run_sql(read_shop_tables(spark, path), reports.SAMPLE_STATEMENT)

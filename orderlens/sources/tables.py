@@ -9,6 +9,7 @@ on it, which the joins that follow reuse.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,3 +103,25 @@ def distinct_changes(t: ShopTables) -> DataFrame:
     if t.status_changes is None:
         raise ValueError("this analysis needs the order_status_changes table")
     return t.status_changes.dropDuplicates(["change_id"])
+
+
+def describe_tables(t: ShopTables) -> DataFrame:
+    """One row per canonical column: its table, position, Spark SQL type and the table's rows read."""
+    frames = []
+    tables = t.frames()
+    for name in S.SHOP_TABLES:
+        fields = S.CANONICAL_SCHEMAS[name].fields
+        rows = tables[name].agg(F.count("*").alias("row_count"))
+        columns = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(i).alias("ordinal"),
+                                     F.lit(f.dataType.simpleString()).alias("data_type"))
+                            for i, f in enumerate(fields, start=1)])
+        frames.append(rows.select(F.lit(name).alias("table_name"), F.inline(columns),
+                                  F.col("row_count").cast("long").alias("row_count")))
+    return reduce(DataFrame.unionByName, frames)
+
+
+# Reference SQL (DuckDB over the raw tables) stating the typed scan's report.
+READ_SHOP_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, {i} AS ordinal, "
+    f"'{f.dataType.simpleString()}' AS data_type, (SELECT count(*) FROM {name}) AS row_count"
+    for name in S.SHOP_TABLES for i, f in enumerate(S.CANONICAL_SCHEMAS[name].fields, start=1))
