@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import ALLOWED_STATUSES, money, pct, rounded_ratio
 from orderlens.functions.reference_sql import cents, hundredths, pct_of, with_shop
-from orderlens.operators.sales import _orders_with_status, completed_line_amounts
+from orderlens.operators.sales import _orders_with_status, completed_line_amounts, lines_by_order
 from orderlens.sources.tables import ShopTables
 
 
@@ -95,8 +95,7 @@ def sale_price_discount_by_product(t: ShopTables) -> DataFrame:
 def return_rate_by_product(t: ShopTables) -> DataFrame:
     """Per known product, the share of its orders that were returned or cancelled."""
     orders = _orders_with_status(t, ALLOWED_STATUSES).select("order_id", "status")
-    lines = t.order_lines.select("order_id", "product_id")
-    pairs = orders.join(lines, "order_id").dropDuplicates(["order_id", "product_id"])
+    pairs = orders.join(lines_by_order(t, "product_id"), "order_id").distinct()
     per_product = (pairs.groupBy("product_id")
                    .agg(F.count("*").alias("orders"),
                         F.count(F.when(F.col("status") == "returned", 1)).alias("returned_orders"),

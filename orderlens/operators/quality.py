@@ -92,8 +92,8 @@ def duplicate_key_report(t: ShopTables) -> DataFrame:
 def orphan_order_lines(t: ShopTables) -> DataFrame:
     """Distinct lines whose order or product does not exist, saying which is missing."""
     lines = distinct_lines(t)
-    orders = t.orders.select("order_id", F.lit(True).alias("_order_found")).dropDuplicates(["order_id"])
-    products = t.products.select("product_id", F.lit(True).alias("_product_found")).dropDuplicates(["product_id"])
+    orders = t.orders.select("order_id").distinct().withColumn("_order_found", F.lit(True))
+    products = t.products.select("product_id").distinct().withColumn("_product_found", F.lit(True))
     flagged = (lines.join(orders, "order_id", "left").join(products, "product_id", "left")
                .withColumn("missing_order", F.col("_order_found").isNull())
                .withColumn("missing_product", F.col("_product_found").isNull()))

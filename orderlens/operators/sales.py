@@ -1,10 +1,12 @@
 """The sales facts every revenue analysis starts from.
 
-Plan shape: the filtered, key-deduplicated order headers and the raw lines are
-both hash-partitioned on ``order_id`` for the join (one shuffle of each fact
-table). Line copies are removed *after* the join, on ``(order_id,
-order_item_id)``; that grouping is already satisfied by the join's
-partitioning, so it costs no extra shuffle. Per-order rollups reuse the same
+Plan shape: the filtered order headers and the raw lines are both
+hash-partitioned on ``order_id`` for the join (one shuffle of each fact
+table, or only of the lines when the headers are small enough to
+broadcast). Re-delivered copies (rows equal in their key are identical) are
+removed *after* the join with one ``distinct`` over the joined rows; that
+grouping is already satisfied by the join's partitioning, so it costs no
+extra shuffle. Per-order rollups reuse the same
 partitioning, and every later aggregate is partial (map-side) first, so hot
 customers or products never land whole in one task.
 """
@@ -22,12 +24,23 @@ from orderlens.sources.tables import ShopTables
 
 
 def _orders_with_status(t: ShopTables, statuses: Iterable[str]) -> DataFrame:
+    """Header rows whose status is exactly one of ``statuses`` (copies not yet removed)."""
     statuses = tuple(statuses)
     status = F.col("status")
     cond = status == statuses[0] if len(statuses) == 1 else status.isin(*statuses)
-    return (t.orders.where(cond)
-            .select("order_id", "customer_id", "order_date", "status")
-            .dropDuplicates(["order_id"]))
+    return t.orders.where(cond).select("order_id", "customer_id", "order_date", "status")
+
+
+def lines_by_order(t: ShopTables, *columns: str) -> DataFrame:
+    """Order lines hash-partitioned on ``order_id``.
+
+    Partitioning the lines explicitly keeps everything after the join keyed
+    on ``order_id`` whichever join Spark picks: a sort-merge join shuffles the
+    headers to match, a broadcast of small header tables streams the lines
+    as they are, and the copy removal and per-order rollups that follow need
+    no further shuffle of the largest table.
+    """
+    return t.order_lines.select("order_id", *columns).repartition("order_id")
 
 
 def completed_line_amounts(t: ShopTables) -> DataFrame:
@@ -39,9 +52,8 @@ def completed_line_amounts(t: ShopTables) -> DataFrame:
     when either is null.
     """
     orders = _orders_with_status(t, [COMPLETED]).drop("status")
-    lines = t.order_lines.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")
-    return (lines.join(orders, "order_id")
-            .dropDuplicates(["order_id", "order_item_id"])
+    lines = lines_by_order(t, "order_item_id", "product_id", "quantity", "unit_price")
+    return (lines.join(orders, "order_id").distinct()
             .select("order_item_id", "order_id", "customer_id", "order_date", "product_id", "quantity",
                     "unit_price", line_amount(F.col("quantity"), F.col("unit_price")).alias("amount")))
 
@@ -53,11 +65,13 @@ def order_line_totals(t: ShopTables, statuses: Iterable[str] = (COMPLETED,),
     Columns: ``order_id, customer_id, order_date, status, lines, units, amount``.
     ``lines`` counts distinct lines (0 for orders without lines when they are
     kept), ``amount`` is the exact sum of line amounts (null if none is known).
+    Copies of headers and lines are removed together after the join, inside
+    the join's ``order_id`` partitioning.
     """
     orders = _orders_with_status(t, statuses)
-    lines = t.order_lines.select("order_item_id", "order_id", "quantity", "unit_price")
+    lines = lines_by_order(t, "order_item_id", "quantity", "unit_price")
     how = "left" if keep_orders_without_lines else "inner"
-    joined = orders.join(lines, "order_id", how).dropDuplicates(["order_id", "order_item_id"])
+    joined = orders.join(lines, "order_id", how).distinct()
     return (joined.groupBy("order_id", "customer_id", "order_date", "status")
             .agg(F.count("order_item_id").alias("lines"),
                  F.sum("quantity").alias("units"),

@@ -24,7 +24,7 @@ def classify_changes(t: ShopTables) -> DataFrame:
 
     Reasons: ``invalid_status`` and ``unknown_order``.
     """
-    orders = t.orders.select("order_id", F.lit(True).alias("_known")).dropDuplicates(["order_id"])
+    orders = t.orders.select("order_id").distinct().withColumn("_known", F.lit(True))
     changes = distinct_changes(t).join(orders, "order_id", "left")
     status = F.col("status")
     reason = (F.when(status.isNull() | ~status.isin(*ALLOWED_STATUSES), "invalid_status")

@@ -1,9 +1,9 @@
 """Reading the shop tables into a typed bundle, and the deduplicated views of them.
 
-Raw exports re-deliver rows: copies share their key and are identical, so a
-table is deduplicated on its key alone. Deduplicating on the key (rather than
-on every column) shuffles only the key and leaves the result hash-partitioned
-on it, which the joins that follow reuse.
+Raw exports re-deliver rows: copies share their key and are identical, so the
+distinct rows of any projection that includes the key hold each key once.
+``distinct`` groups on plain columns (a hash aggregate with a map-side pass)
+rather than keeping the first value of every other column per key.
 """
 
 from __future__ import annotations
@@ -89,20 +89,20 @@ def read_shop_tables(spark: SparkSession, path: str, with_status_changes: bool =
 def distinct_orders(t: ShopTables, *columns: str) -> DataFrame:
     """One row per distinct ``order_id`` of the header table, with the given columns."""
     cols = ["order_id", *[c for c in columns if c != "order_id"]] if columns else t.orders.columns
-    return t.orders.select(*cols).dropDuplicates(["order_id"])
+    return t.orders.select(*cols).distinct()
 
 
 def distinct_lines(t: ShopTables, *columns: str) -> DataFrame:
     """One row per distinct ``order_item_id`` of the line table."""
     cols = ["order_item_id", *[c for c in columns if c != "order_item_id"]] if columns else t.order_lines.columns
-    return t.order_lines.select(*cols).dropDuplicates(["order_item_id"])
+    return t.order_lines.select(*cols).distinct()
 
 
 def distinct_changes(t: ShopTables) -> DataFrame:
     """One row per distinct ``change_id`` of the status change feed."""
     if t.status_changes is None:
         raise ValueError("this analysis needs the order_status_changes table")
-    return t.status_changes.dropDuplicates(["change_id"])
+    return t.status_changes.distinct()
 
 
 def describe_tables(t: ShopTables) -> DataFrame:
