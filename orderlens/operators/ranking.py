@@ -29,18 +29,20 @@ from orderlens.session import checkpoint_root
 LONG_MIN = -(2 ** 63)
 
 
-def equal_count_buckets(df: DataFrame, id_col: str, keys: dict[str, Column], buckets: int = 4,
-                        partitions: int | None = None) -> DataFrame:
-    """Bucket numbers ``1..buckets`` of every row for each named sort key.
+def with_equal_count_buckets(df: DataFrame, id_col: str, keys: dict[str, Column], buckets: int = 4,
+                             partitions: int | None = None) -> DataFrame:
+    """``df`` with one bucket column (``1..buckets``) per named sort key.
 
     ``keys`` maps an output column name to a ``long`` sort key (ascending;
     negate a key to sort descending, map nulls to a sentinel to place them).
     Rows are ordered by the key, then by ``id_col`` ascending, which must be
-    unique. Returns ``id_col`` and one bucket column per key.
+    unique. ``df`` is checkpointed first, so the sampling of range bounds,
+    the placement and the final join all read it once computed.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    df = df.checkpoint(eager=True)
     names = list(keys)
     stacked = (df.select(F.col(id_col).alias("_id"),
                          F.explode(F.array(*[F.struct(F.lit(i).alias("_m"), keys[name].cast("long").alias("_k"))
@@ -67,10 +69,11 @@ def equal_count_buckets(df: DataFrame, id_col: str, keys: dict[str, Column], buc
                  ELSE (_n % {buckets}) + (_i - (_n % {buckets}) * (_n div {buckets} + 1))
                       div nullif(_n div {buckets}, 0) + 1 END""")
     scored = positioned.withColumn("_b", bucket)
-    return (scored.groupBy("_id")
-            .agg(*[F.max(F.when(F.col("_m") == i, F.col("_b"))).cast("long").alias(name)
-                   for i, name in enumerate(names)])
-            .withColumnRenamed("_id", id_col))
+    per_row = (scored.groupBy("_id")
+               .agg(*[F.max(F.when(F.col("_m") == i, F.col("_b"))).cast("long").alias(name)
+                      for i, name in enumerate(names)])
+               .withColumnRenamed("_id", id_col))
+    return df.join(per_row, id_col)
 
 
 def ntile_window(order_cols: list[Column], buckets: int = 4) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import approx, cohorts, customers, products, quality, revenue, rfm, sales, status
+from orderlens.operators import approx, cohorts, customers, models, products, quality, revenue, rfm, sales, status
 from orderlens.plans import reports
 from orderlens.session import scratch_path
 from orderlens.sources import loading, writers
@@ -98,6 +98,10 @@ approx_buyers_by_state = on_tables(approx.approx_buyers_by_state)
 approx_spend_quantiles = on_tables(approx.approx_spend_quantiles)
 approx_top_products = on_tables(approx.approx_top_products)
 
+rfm_kmeans_clusters = on_tables(models.rfm_kmeans_clusters)
+repeat_buyer_propensity = on_tables(models.repeat_buyer_propensity)
+monthly_revenue_forecast = on_tables(models.monthly_revenue_forecast)
+
 
 # Sinks: each run writes under a fresh folder in the cluster's shared
 # checkpoint location and returns what it reads back.
