@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from orderlens.operators import approx, cohorts, customers, models
 from orderlens.sources.tables import read_shop_tables
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from orderlens.operators import approx, cohorts, customers, models, products, quality, revenue, rfm, sales, status
 from orderlens.sources.tables import read_shop_tables
 
