@@ -1,9 +1,11 @@
 """Column expressions shared by the analyses: month labels, money and exact rounding.
 
-Money is carried as ``DECIMAL(12,2)`` prices and exact decimal sums; it becomes a
-double only on output. Ratios are rounded half away from zero with exact
-decimal arithmetic, so ``100 * 201 / 20000`` gives 1.01 and never 1.0 as
-floating point rounding would.
+Prices arrive as ``DECIMAL(12,2)``. Inside the analyses money is carried as a
+whole number of cents in a ``long``: exact, and summed with primitive
+arithmetic rather than wide decimals (an overflow raises under ANSI mode
+instead of wrapping). It becomes a double only on output. Ratios are rounded
+half away from zero with exact decimal arithmetic, so ``100 * 201 / 20000``
+gives 1.01 and never 1.0 as floating point rounding would.
 """
 
 from __future__ import annotations
@@ -30,9 +32,19 @@ def month_label(date_col: Column | str) -> Column:
     return F.date_format(F.col(date_col) if isinstance(date_col, str) else date_col, "yyyy-MM")
 
 
-def money(amount: Column) -> Column:
-    """An exact decimal amount with two places, returned as double."""
-    return amount.cast("double")
+def money(cents: Column) -> Column:
+    """A whole number of cents as a currency amount (double), converted exactly."""
+    return (cents.cast("decimal(38,0)") / 100).cast("double")
+
+
+def price_cents(price: Column) -> Column:
+    """A two-decimal price in whole cents (``long``)."""
+    return (price.cast(PRICE_TYPE) * F.lit(100).cast("decimal(3,0)")).cast("long")
+
+
+def line_cents(quantity: Column, unit_price: Column) -> Column:
+    """``quantity x unit_price`` in whole cents, exact; null when either is null."""
+    return quantity.cast("long") * price_cents(unit_price)
 
 
 def line_amount(quantity: Column, unit_price: Column) -> Column:

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import COMPLETED, month_label, month_start
+from orderlens.functions.expressions import COMPLETED, money, month_label, month_start
 from orderlens.operators.customers import customer_spend
-from orderlens.operators.sales import completed_line_amounts
+from orderlens.operators.sales import completed_lines
 from orderlens.sources.tables import ShopTables
 
 # Relative standard deviation of the distinct-count sketches: 1% keeps the
@@ -52,7 +52,7 @@ def approx_spend_quantiles(t: ShopTables, quantiles: tuple[float, ...] = QUANTIL
     cut = spend.agg(F.percentile_approx("spend", list(quantiles), accuracy).alias("cuts"))
     pairs = F.arrays_zip(F.array(*[F.lit(q) for q in quantiles]).alias("quantile"), F.col("cuts").alias("spend"))
     return (cut.select(F.inline(pairs))
-            .select(F.col("quantile").cast("double").alias("quantile"), F.col("spend").cast("double").alias("spend")))
+            .select(F.col("quantile").cast("double").alias("quantile"), money(F.col("spend")).alias("spend")))
 
 
 def approx_top_products(t: ShopTables, share: float = 0.01) -> DataFrame:
@@ -62,7 +62,7 @@ def approx_top_products(t: ShopTables, share: float = 0.01) -> DataFrame:
     aggregation are as cheap as a sketch and exact: the estimate carries no
     error.
     """
-    units = (completed_line_amounts(t).groupBy("product_id")
+    units = (completed_lines(t).groupBy("product_id")
              .agg(F.sum("quantity").alias("units")))
     total = F.sum("units").over(Window.partitionBy())
     return (units.withColumn("_total", total)

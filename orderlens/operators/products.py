@@ -12,16 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import ALLOWED_STATUSES, money, pct, rounded_ratio
+from orderlens.functions.expressions import ALLOWED_STATUSES, money, pct, price_cents, rounded_ratio
 from orderlens.functions.reference_sql import cents, hundredths, pct_of, with_shop
-from orderlens.operators.sales import _orders_with_status, completed_line_amounts, lines_by_order
+from orderlens.operators.sales import _orders_with_status, completed_lines, lines_by_order
 from orderlens.sources.tables import ShopTables
 
 
 def product_sales(t: ShopTables) -> DataFrame:
-    """Units and exact revenue per sold product id, known to the catalog or not."""
-    return (completed_line_amounts(t).groupBy("product_id")
-            .agg(F.sum("quantity").alias("units_sold"), F.sum("amount").alias("revenue")))
+    """Units and exact revenue (cents) per sold product id, known to the catalog or not."""
+    return (completed_lines(t).groupBy("product_id")
+            .agg(F.sum("quantity").alias("units_sold"), F.sum("cents").alias("revenue")))
 
 
 def _known_product_sales(t: ShopTables) -> DataFrame:
@@ -80,15 +80,15 @@ def category_share(t: ShopTables) -> DataFrame:
 
 def sale_price_discount_by_product(t: ShopTables) -> DataFrame:
     """Average sale price of each product against its list price, and the discount given."""
-    lines = completed_line_amounts(t).where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
-    sales = lines.groupBy("product_id").agg(F.sum("quantity").alias("units"), F.sum("amount").alias("sales"))
+    lines = completed_lines(t).where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
+    sales = lines.groupBy("product_id").agg(F.sum("quantity").alias("units"), F.sum("cents").alias("sales"))
     products = t.products.select("product_id", "product_name", F.col("unit_price").alias("list_price"))
     units, list_price, amount = F.col("units"), F.col("list_price"), F.col("sales")
-    listed = units * list_price
+    listed = units * price_cents(list_price)
     return (sales.join(products, "product_id")
-            .select("product_id", "product_name", money(list_price).alias("list_price"),
+            .select("product_id", "product_name", list_price.cast("double").alias("list_price"),
                     units.cast("long").alias("units"), money(amount).alias("sales"),
-                    F.when(units > 0, rounded_ratio(amount, units)).alias("avg_sale_price"),
+                    F.when(units > 0, rounded_ratio(amount, units * 100)).alias("avg_sale_price"),
                     F.when((units > 0) & (list_price != 0), pct(listed - amount, listed)).alias("discount_pct")))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import month_label, month_start, money, pct, rounded_ratio
 from orderlens.functions.reference_sql import cents, hundredths, month, pct_of, with_shop
-from orderlens.operators.sales import completed_line_amounts, completed_order_totals, order_line_totals
+from orderlens.operators.sales import completed_lines, completed_order_totals, order_line_totals
 from orderlens.sources.tables import ShopTables
 
 
@@ -82,7 +82,7 @@ def average_order_value_by_month(t: ShopTables) -> DataFrame:
     m = monthly_totals(t)
     return (m.select(month_label("month_start").alias("month"), money(F.col("revenue")).alias("revenue"),
                      F.col("orders").cast("long").alias("orders"),
-                     rounded_ratio(F.col("revenue"), F.col("orders")).alias("avg_order_value"), "month_start")
+                     rounded_ratio(F.col("revenue"), F.col("orders") * 100).alias("avg_order_value"), "month_start")
             .orderBy("month_start").drop("month_start"))
 
 
@@ -101,11 +101,11 @@ def category_monthly_revenue(t: ShopTables) -> DataFrame:
     An order with lines in two categories counts in both. Lines are rolled up
     per order and category first, where the join left them partitioned.
     """
-    lines = completed_line_amounts(t).where(F.col("order_date").isNotNull())
+    lines = completed_lines(t).where(F.col("order_date").isNotNull())
     products = t.products.select("product_id", "category")
     per_order = (lines.join(products, "product_id")
                  .groupBy("order_id", month_start("order_date").alias("month_start"), "category")
-                 .agg(F.sum("amount").alias("amount")))
+                 .agg(F.sum("cents").alias("amount")))
     return (per_order.groupBy("month_start", "category")
             .agg(F.sum("amount").alias("revenue"), F.count("*").alias("orders"))
             .select(month_label("month_start").alias("month"), "category", money(F.col("revenue")).alias("revenue"),
@@ -141,7 +141,7 @@ def new_vs_returning_revenue(t: ShopTables) -> DataFrame:
     per_customer = (per_order.groupBy("customer_id", month_start("order_date").alias("month_start"))
                     .agg(F.sum("amount").alias("amount")))
     is_new = F.col("month_start") == F.col("first_month")
-    zero = F.lit(0).cast("decimal(38,2)")
+    zero = F.lit(0).cast("long")
     return (per_customer.join(first, "customer_id")
             .groupBy("month_start")
             .agg(F.coalesce(F.sum(F.when(is_new, F.col("amount"))), zero).alias("new_revenue"),

@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import COMPLETED, line_amount
+from orderlens.functions.expressions import COMPLETED, line_amount, line_cents
 from orderlens.functions.reference_sql import with_shop
 from orderlens.sources.tables import ShopTables
 
@@ -43,6 +43,19 @@ def lines_by_order(t: ShopTables, *columns: str) -> DataFrame:
     return t.order_lines.select("order_id", *columns).repartition("order_id")
 
 
+def completed_lines(t: ShopTables) -> DataFrame:
+    """Distinct order lines of completed orders with order date, customer and ``cents``.
+
+    ``cents`` is the exact line amount in whole cents (null when quantity or
+    price is null); the other columns are those of the sales fact.
+    """
+    orders = _orders_with_status(t, [COMPLETED]).drop("status")
+    lines = lines_by_order(t, "order_item_id", "product_id", "quantity", "unit_price")
+    return (lines.join(orders, "order_id").distinct()
+            .select("order_item_id", "order_id", "customer_id", "order_date", "product_id", "quantity",
+                    "unit_price", line_cents(F.col("quantity"), F.col("unit_price")).alias("cents")))
+
+
 def completed_line_amounts(t: ShopTables) -> DataFrame:
     """Distinct order lines of completed orders with their amount, order date and customer.
 
@@ -51,11 +64,8 @@ def completed_line_amounts(t: ShopTables) -> DataFrame:
     unknown products are kept. ``amount = quantity x unit_price``, exact, null
     when either is null.
     """
-    orders = _orders_with_status(t, [COMPLETED]).drop("status")
-    lines = lines_by_order(t, "order_item_id", "product_id", "quantity", "unit_price")
-    return (lines.join(orders, "order_id").distinct()
-            .select("order_item_id", "order_id", "customer_id", "order_date", "product_id", "quantity",
-                    "unit_price", line_amount(F.col("quantity"), F.col("unit_price")).alias("amount")))
+    return (completed_lines(t).drop("cents")
+            .withColumn("amount", line_amount(F.col("quantity"), F.col("unit_price"))))
 
 
 def order_line_totals(t: ShopTables, statuses: Iterable[str] = (COMPLETED,),
@@ -64,7 +74,8 @@ def order_line_totals(t: ShopTables, statuses: Iterable[str] = (COMPLETED,),
 
     Columns: ``order_id, customer_id, order_date, status, lines, units, amount``.
     ``lines`` counts distinct lines (0 for orders without lines when they are
-    kept), ``amount`` is the exact sum of line amounts (null if none is known).
+    kept), ``amount`` is the exact sum of line amounts in cents (null if none
+    is known).
     Copies of headers and lines are removed together after the join, inside
     the join's ``order_id`` partitioning.
     """
@@ -75,7 +86,7 @@ def order_line_totals(t: ShopTables, statuses: Iterable[str] = (COMPLETED,),
     return (joined.groupBy("order_id", "customer_id", "order_date", "status")
             .agg(F.count("order_item_id").alias("lines"),
                  F.sum("quantity").alias("units"),
-                 F.sum(line_amount(F.col("quantity"), F.col("unit_price"))).alias("amount")))
+                 F.sum(line_cents(F.col("quantity"), F.col("unit_price"))).alias("amount")))
 
 
 def completed_order_totals(t: ShopTables, keep_orders_without_lines: bool = False) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from orderlens.functions.expressions import money
 from orderlens.operators import approx, cohorts, customers, models
 from orderlens.sources.tables import read_shop_tables
 
@@ -26,7 +27,7 @@ def test_active_customer_estimates_within_five_percent(shop):
 
 def test_spend_quantiles_rank_error(shop):
     spend = sorted(r[0] for r in customers.customer_spend(shop).where(F.col("spend").isNotNull())
-                   .select(F.col("spend").cast("double")).collect())
+                   .select(money(F.col("spend"))).collect())
     n = len(spend)
     for q, value in approx.approx_spend_quantiles(shop).collect():
         k = math.ceil(q * n)
@@ -35,8 +36,8 @@ def test_spend_quantiles_rank_error(shop):
 
 
 def test_heavy_hitters_are_complete(shop):
-    from orderlens.operators.sales import completed_line_amounts
-    units = {r[0]: r[1] or 0 for r in completed_line_amounts(shop).groupBy("product_id")
+    from orderlens.operators.sales import completed_lines
+    units = {r[0]: r[1] or 0 for r in completed_lines(shop).groupBy("product_id")
              .agg(F.sum("quantity")).collect()}
     total = sum(units.values())
     listed = dict(tuple(r) for r in approx.approx_top_products(shop).collect())
