@@ -72,6 +72,21 @@ def test_forecast_beats_the_mean_on_held_out_months(shop):
     assert model_err < mean_err
 
 
+def test_propensity_ranks_held_out_buyers(shop):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    rows = models.propensity_features(shop).where("_trainable")
+    fold = F.xxhash64("customer_id") % 5 == 0
+    model = models.propensity_pipeline().fit(rows.where(~fold))
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(rows.where(fold)))
+    assert auc > 0.55
+
+
+def test_kmeans_labels_follow_spend(shop):
+    clusters = models.rfm_kmeans_clusters(shop, k=4).withColumn("_m", F.log1p("monetary"))
+    means = [r[1] for r in clusters.groupBy("cluster").agg(F.avg("_m")).orderBy("cluster").collect()]
+    assert means == sorted(means)
+
+
 def test_propensity_scores_one_time_buyers(shop):
     scored = models.repeat_buyer_propensity(shop)
     stats = scored.agg(F.count("*"), F.min("propensity"), F.max("propensity")).collect()[0]
