@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,11 +77,17 @@ def read_shop_tables(spark: SparkSession, path: str, with_status_changes: bool =
     """Typed scan of the shop tables stored as ``<path>/<table>.parquet``.
 
     Prices become ``DECIMAL(12,2)``; nothing else changes. The scans are lazy,
-    so each analysis reads only the columns and rows it needs.
+    so each analysis reads only the columns and rows it needs. The status
+    change feed is optional: when its file is absent the bundle has none and
+    only the analyses that apply it refuse to run.
     """
     frames = {name: to_typed(read_raw_table(spark, path, name), name) for name in S.SHOP_TABLES}
-    changes = to_typed(read_raw_table(spark, path, S.STATUS_CHANGES), S.STATUS_CHANGES) \
-        if with_status_changes else None
+    changes = None
+    if with_status_changes:
+        try:
+            changes = to_typed(read_raw_table(spark, path, S.STATUS_CHANGES), S.STATUS_CHANGES)
+        except AnalysisException:
+            changes = None
     return ShopTables(customers=frames[S.CUSTOMERS], products=frames[S.PRODUCTS],
                       orders=frames[S.ORDER_HEADERS], order_lines=frames[S.ORDER_LINES],
                       status_changes=changes)
