@@ -79,7 +79,7 @@ def duplicate_key_report(t: ShopTables) -> DataFrame:
     frames = []
     for name, df in t.frames().items():
         key = S.KEYS[name]
-        per_row = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+        per_row = df.repartition(key).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
         per_key = (per_row.where(F.col(key).isNotNull()).groupBy(key)
                    .agg(F.sum("_copies").alias("copies"), F.count("*").alias("distinct_rows")))
         frames.append(per_key.where(F.col("copies") > 1)

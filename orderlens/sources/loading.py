@@ -42,7 +42,10 @@ def split_valid(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     tagged = rows.withColumn("reject_reason", reason)
     invalid = tagged.where(F.col("reject_reason").isNotNull())
 
+    # Hash-partitioned on the key once: the copy count, the key check and
+    # their join all run inside this partitioning.
     distinct = (tagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
+                .repartition(key)
                 .groupBy(*columns).agg(F.count("*").alias("_copies")))
     variants = distinct.groupBy(key).agg(F.count("*").alias("_variants"))
     checked = distinct.join(variants, key)

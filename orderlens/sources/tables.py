@@ -2,8 +2,9 @@
 
 Raw exports re-deliver rows: copies share their key and are identical, so the
 distinct rows of any projection that includes the key hold each key once.
-``distinct`` groups on plain columns (a hash aggregate with a map-side pass)
-rather than keeping the first value of every other column per key.
+The distinct views are hash-partitioned on ``order_id`` first: ``distinct``
+is then satisfied by that partitioning, and so are the joins and per-order
+aggregates that follow, so the table moves once.
 """
 
 from __future__ import annotations
@@ -96,20 +97,22 @@ def read_shop_tables(spark: SparkSession, path: str, with_status_changes: bool =
 def distinct_orders(t: ShopTables, *columns: str) -> DataFrame:
     """One row per distinct ``order_id`` of the header table, with the given columns."""
     cols = ["order_id", *[c for c in columns if c != "order_id"]] if columns else t.orders.columns
-    return t.orders.select(*cols).distinct()
+    return t.orders.select(*cols).repartition("order_id").distinct()
 
 
 def distinct_lines(t: ShopTables, *columns: str) -> DataFrame:
-    """One row per distinct ``order_item_id`` of the line table."""
+    """One row per distinct ``order_item_id`` of the line table, partitioned on ``order_id``."""
     cols = ["order_item_id", *[c for c in columns if c != "order_item_id"]] if columns else t.order_lines.columns
-    return t.order_lines.select(*cols).distinct()
+    if "order_id" not in cols:
+        return t.order_lines.select(*cols).distinct()
+    return t.order_lines.select(*cols).repartition("order_id").distinct()
 
 
 def distinct_changes(t: ShopTables) -> DataFrame:
     """One row per distinct ``change_id`` of the status change feed."""
     if t.status_changes is None:
         raise ValueError("this analysis needs the order_status_changes table")
-    return t.status_changes.distinct()
+    return t.status_changes.repartition("order_id").distinct()
 
 
 def describe_tables(t: ShopTables) -> DataFrame:
