@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from orderlens.session import checkpoint_root
 
 LONG_MIN = -(2 ** 63)
+# Target size of one range partition when the caller does not fix the count.
+ROWS_PER_PARTITION = 4_000_000
 
 
 def with_equal_count_buckets(df: DataFrame, id_col: str, keys: dict[str, Column], buckets: int = 4,
@@ -41,9 +43,13 @@ def with_equal_count_buckets(df: DataFrame, id_col: str, keys: dict[str, Column]
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     df = df.checkpoint(eager=True)
     names = list(keys)
+    if partitions is None:
+        # Enough range partitions that each holds at most ROWS_PER_PARTITION stacked rows.
+        rows = df.count() * len(names)
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_PARTITION))
+    n_parts = max(1, partitions)
     stacked = (df.select(F.col(id_col).alias("_id"),
                          F.explode(F.array(*[F.struct(F.lit(i).alias("_m"), keys[name].cast("long").alias("_k"))
                                              for i, name in enumerate(names)])).alias("_e"))
@@ -79,7 +85,7 @@ def with_equal_count_buckets(df: DataFrame, id_col: str, keys: dict[str, Column]
 def ntile_window(order_cols: list[Column], buckets: int = 4) -> Column:
     """The built-in ``NTILE`` over one global ordering; one task sees every row.
 
-    Kept as the reference formulation that :func:`equal_count_buckets` is
-    tested against; use it only on small inputs.
+    Kept as the reference formulation that :func:`with_equal_count_buckets`
+    is tested against; use it only on small inputs.
     """
     return F.ntile(buckets).over(Window.orderBy(*order_cols))
