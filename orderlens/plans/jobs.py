@@ -72,6 +72,7 @@ rfm_segments = on_tables(rfm.rfm_segments)
 rfm_top_customers = on_tables(rfm.rfm_top_customers)
 segment_counts = on_tables(rfm.segment_counts)
 rfm_segment_by_state = on_tables(rfm.rfm_segment_by_state)
+rfm_segment_migration = on_tables(rfm.rfm_segment_migration)
 
 signup_cohort_sizes = on_tables(cohorts.signup_cohort_sizes)
 customer_active_months = on_tables(cohorts.customer_active_months)
