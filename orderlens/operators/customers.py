@@ -115,6 +115,34 @@ def last_completed_order(t: ShopTables) -> DataFrame:
             .groupBy("customer_id").agg(F.max("order_date").alias("last_order_date")))
 
 
+def customer_first_order_profile(t: ShopTables) -> DataFrame:
+    """Each known customer's first dated completed order: its size, value and delay after signup.
+
+    The first order is the earliest ``order_date``, ties broken by the lowest
+    ``order_id``; orders without lines count (0 lines, null units and value).
+    ``completed_orders`` counts all of the customer's distinct completed orders.
+    The minimum over an (order date, order id, ...) struct is a partial
+    aggregate, so an account with a large share of all orders reaches its
+    reducer as one row per map task instead of being sorted whole by a window.
+    """
+    orders = completed_order_totals(t, keep_orders_without_lines=True)
+    dated = F.col("order_date").isNotNull()
+    first = F.struct("order_date", "order_id", "lines", "units", "amount")
+    per_customer = (orders.groupBy("customer_id")
+                    .agg(F.count("*").alias("completed_orders"), F.min(F.when(dated, first)).alias("first"))
+                    .where(F.col("first").isNotNull()))
+    customers = t.customers.select("customer_id", "customer_name", "state", "signup_date")
+    return (per_customer.join(customers, "customer_id")
+            .select("customer_id", "customer_name", "state", "signup_date",
+                    F.col("first.order_id").alias("first_order_id"),
+                    F.col("first.order_date").alias("first_order_date"),
+                    F.datediff("first.order_date", "signup_date").cast("long").alias("days_to_first_order"),
+                    F.col("first.lines").cast("long").alias("first_order_lines"),
+                    F.col("first.units").cast("long").alias("first_order_units"),
+                    money(F.col("first.amount")).alias("first_order_value"),
+                    F.col("completed_orders").cast("long").alias("completed_orders")))
+
+
 def inactive_customers(t: ShopTables) -> DataFrame:
     """Customers whose id appears in no order header, whatever its status."""
     buyers = t.orders.select("customer_id").distinct()
@@ -203,6 +231,21 @@ LAST_COMPLETED_ORDER_SQL = """
 SELECT customer_id, max(order_date) AS last_order_date FROM order_headers
 WHERE status = 'completed' AND order_date IS NOT NULL GROUP BY customer_id"""
 
+CUSTOMER_FIRST_ORDER_PROFILE_SQL = with_shop(""",
+co AS (SELECT DISTINCT order_id, customer_id, order_date FROM oh WHERE status = 'completed'),
+tot AS (SELECT co.order_id, co.customer_id, co.order_date, count(ol.order_item_id) AS lines,
+               sum(ol.quantity) AS units, sum(ol.quantity * ol.unit_price) AS amount
+        FROM co LEFT JOIN ol USING (order_id) GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date NULLS LAST, order_id) AS rn,
+             count(*) OVER (PARTITION BY customer_id) AS n
+      FROM tot)
+SELECT c.customer_id, c.customer_name, c.state, c.signup_date, r.order_id AS first_order_id,
+       r.order_date AS first_order_date, CAST(r.order_date - c.signup_date AS BIGINT) AS days_to_first_order,
+       CAST(r.lines AS BIGINT) AS first_order_lines, CAST(r.units AS BIGINT) AS first_order_units,
+       CAST(r.amount AS DOUBLE) AS first_order_value, CAST(r.n AS BIGINT) AS completed_orders
+FROM r JOIN customers c USING (customer_id)
+WHERE r.rn = 1 AND r.order_date IS NOT NULL""")
+
 INACTIVE_CUSTOMERS_SQL = """
 SELECT customer_id, customer_name, signup_date FROM customers c
 WHERE NOT EXISTS (SELECT 1 FROM order_headers o WHERE o.customer_id = c.customer_id)"""

@@ -62,6 +62,7 @@ repeat_purchase_rate = on_tables(customers.repeat_purchase_rate)
 customer_lifetime_spend = on_tables(customers.customer_lifetime_spend)
 top_customers_by_state = on_tables(customers.top_customers_by_state)
 last_completed_order = on_tables(customers.last_completed_order)
+customer_first_order_profile = on_tables(customers.customer_first_order_profile)
 inactive_customers = on_tables(customers.inactive_customers)
 customer_order_gaps = on_tables(customers.customer_order_gaps)
 basket_size_distribution = on_tables(customers.basket_size_distribution)
