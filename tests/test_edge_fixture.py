@@ -50,6 +50,28 @@ def test_top_customers_keep_rank_ties(shop):
         ("North", "Cy Roy", 50.0, 3), ("South", "Di Fox", 45.5, 1)])
 
 
+def test_first_order_profile(shop):
+    got = sorted(rows(customers.customer_first_order_profile(shop).drop("customer_name", "state", "signup_date")))
+    assert got == [
+        (1, 101, fx.D("2024-01-10"), 5, 2, 3, 110.0, 2),
+        (2, 103, fx.D("2024-01-15"), -5, 1, 3, 120.0, 1),
+        (3, 104, fx.D("2024-02-20"), 20, 1, 2, 50.0, 2),
+        (4, 105, fx.D("2024-01-25"), -16, 1, 5, 50.0, 1),
+        (5, 106, fx.D("2024-04-02"), 47, 1, 1, 0.0, 2)]
+
+
+def test_first_order_ties_lineless_and_undated(spark):
+    extra_orders = [(112, 6, fx.D("2024-03-05"), "completed", fx._ts("2024-03-05")),
+                    (113, 6, fx.D("2024-03-05"), "completed", fx._ts("2024-03-05")),
+                    (114, 7, None, "completed", fx._ts("2024-07-01"))]
+    shop = fx.build(spark, orders=fx.ORDERS + extra_orders, lines=fx.LINES + [(11, 113, 3, 4, 10.00)])
+    got = {r["customer_id"]: r for r in customers.customer_first_order_profile(shop).collect()}
+    assert sorted(got) == [1, 2, 3, 4, 5, 6]
+    six = got[6]
+    assert (six.first_order_id, six.days_to_first_order, six.first_order_lines) == (112, 55, 0)
+    assert (six.first_order_units, six.first_order_value, six.completed_orders) == (None, None, 2)
+
+
 def test_rfm(shop):
     expected = [
         ("Ann Lee", 148, 2, 200.0, 2, 3, 4, "Needs Attention"),
