@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import ALLOWED_STATUSES, money, pct, price_cents, rounded_ratio
 from orderlens.functions.reference_sql import cents, hundredths, pct_of, with_shop
-from orderlens.operators.sales import _orders_with_status, completed_lines, lines_by_order
+from orderlens.operators.sales import completed_lines, orders_with_status
 from orderlens.sources.tables import ShopTables
 
 
@@ -94,8 +94,9 @@ def sale_price_discount_by_product(t: ShopTables) -> DataFrame:
 
 def return_rate_by_product(t: ShopTables) -> DataFrame:
     """Per known product, the share of its orders that were returned or cancelled."""
-    orders = _orders_with_status(t, ALLOWED_STATUSES).select("order_id", "status")
-    pairs = orders.join(lines_by_order(t, "product_id"), "order_id").distinct()
+    orders = orders_with_status(t, ALLOWED_STATUSES).select("order_id", "status")
+    order_products = t.order_lines.select("order_id", "product_id").distinct()
+    pairs = orders.join(order_products, "order_id")
     per_product = (pairs.groupBy("product_id")
                    .agg(F.count("*").alias("orders"),
                         F.count(F.when(F.col("status") == "returned", 1)).alias("returned_orders"),

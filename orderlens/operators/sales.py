@@ -1,14 +1,14 @@
 """The sales facts every revenue analysis starts from.
 
-Plan shape: the filtered order headers and the raw lines are both
-hash-partitioned on ``order_id`` for the join (one shuffle of each fact
-table, or only of the lines when the headers are small enough to
-broadcast). Re-delivered copies (rows equal in their key are identical) are
-removed *after* the join with one ``distinct`` over the joined rows; that
-grouping is already satisfied by the join's partitioning, so it costs no
-extra shuffle. Per-order rollups reuse the same
-partitioning, and every later aggregate is partial (map-side) first, so hot
-customers or products never land whole in one task.
+Plan shape: copies are removed before anything is joined. The headers are
+reduced to one row per ``order_id`` by an aggregate on that key and the lines
+to their distinct rows; both aggregates run partially inside each map task
+before their shuffle, so re-delivered copies collapse where they are read. The
+headers land hash-partitioned on ``order_id``, ready for the join. Per-order
+rollups aggregate the lines per order *before* the join, so even an order
+holding a large share of all lines reaches the join as one row, and every
+later aggregate is partial (map-side) first, so hot customers or products
+never land whole in one task.
 """
 
 from __future__ import annotations
@@ -20,27 +20,24 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import COMPLETED, line_amount, line_cents
 from orderlens.functions.reference_sql import with_shop
-from orderlens.sources.tables import ShopTables
+from orderlens.sources.tables import ShopTables, distinct_lines, orders_by_id
 
 
-def _orders_with_status(t: ShopTables, statuses: Iterable[str]) -> DataFrame:
-    """Header rows whose status is exactly one of ``statuses`` (copies not yet removed)."""
-    statuses = tuple(statuses)
-    status = F.col("status")
-    cond = status == statuses[0] if len(statuses) == 1 else status.isin(*statuses)
-    return t.orders.where(cond).select("order_id", "customer_id", "order_date", "status")
-
+def orders_with_status(t: ShopTables, statuses: Iterable[str]) -> DataFrame:
+    """One row per order whose status is exactly one of ``statuses``, partitioned on ``order_id``.
 
-def lines_by_order(t: ShopTables, *columns: str) -> DataFrame:
-    """Order lines hash-partitioned on ``order_id``.
-
-    Partitioning the lines explicitly keeps everything after the join keyed
-    on ``order_id`` whichever join Spark picks: a sort-merge join shuffles the
-    headers to match, a broadcast of small header tables streams the lines
-    as they are, and the copy removal and per-order rollups that follow need
-    no further shuffle of the largest table.
+    Columns: ``order_id, customer_id, order_date, status``. The status filter
+    reaches the scan before copies are collapsed. With a single status the
+    string column is added back after the aggregate, which keeps it a
+    code-generated hash aggregate.
     """
-    return t.order_lines.select("order_id", *columns).repartition("order_id")
+    statuses = tuple(statuses)
+    status = F.col("status")
+    if len(statuses) == 1:
+        headers = t.orders.where(status == statuses[0]).select("order_id", "customer_id", "order_date")
+        return orders_by_id(headers).withColumn("status", F.lit(statuses[0]))
+    headers = t.orders.where(status.isin(*statuses)).select("order_id", "customer_id", "order_date", "status")
+    return orders_by_id(headers)
 
 
 def completed_lines(t: ShopTables) -> DataFrame:
@@ -49,9 +46,9 @@ def completed_lines(t: ShopTables) -> DataFrame:
     ``cents`` is the exact line amount in whole cents (null when quantity or
     price is null); the other columns are those of the sales fact.
     """
-    orders = _orders_with_status(t, [COMPLETED]).drop("status")
-    lines = lines_by_order(t, "order_item_id", "product_id", "quantity", "unit_price")
-    return (lines.join(orders, "order_id").distinct()
+    orders = orders_with_status(t, [COMPLETED]).drop("status")
+    lines = distinct_lines(t, "order_id", "product_id", "quantity", "unit_price")
+    return (lines.join(orders, "order_id")
             .select("order_item_id", "order_id", "customer_id", "order_date", "product_id", "quantity",
                     "unit_price", line_cents(F.col("quantity"), F.col("unit_price")).alias("cents")))
 
@@ -68,6 +65,18 @@ def completed_line_amounts(t: ShopTables) -> DataFrame:
             .withColumn("amount", line_amount(F.col("quantity"), F.col("unit_price"))))
 
 
+def line_totals_by_order(t: ShopTables) -> DataFrame:
+    """Per ``order_id`` of the line table: distinct lines, units and exact amount in cents.
+
+    The per-order sums are partial aggregates, so an order with very many
+    lines sends one row per map task.
+    """
+    lines = distinct_lines(t, "order_id", "quantity", "unit_price")
+    return (lines.groupBy("order_id")
+            .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"),
+                 F.sum(line_cents(F.col("quantity"), F.col("unit_price"))).alias("amount")))
+
+
 def order_line_totals(t: ShopTables, statuses: Iterable[str] = (COMPLETED,),
                       keep_orders_without_lines: bool = False) -> DataFrame:
     """One row per distinct order with one of ``statuses``, rolled up over its distinct lines.
@@ -75,18 +84,13 @@ def order_line_totals(t: ShopTables, statuses: Iterable[str] = (COMPLETED,),
     Columns: ``order_id, customer_id, order_date, status, lines, units, amount``.
     ``lines`` counts distinct lines (0 for orders without lines when they are
     kept), ``amount`` is the exact sum of line amounts in cents (null if none
-    is known).
-    Copies of headers and lines are removed together after the join, inside
-    the join's ``order_id`` partitioning.
+    is known). Lines are rolled up per order before they meet the headers, so
+    the join matches one row per order on each side.
     """
-    orders = _orders_with_status(t, statuses)
-    lines = lines_by_order(t, "order_item_id", "quantity", "unit_price")
     how = "left" if keep_orders_without_lines else "inner"
-    joined = orders.join(lines, "order_id", how).distinct()
-    return (joined.groupBy("order_id", "customer_id", "order_date", "status")
-            .agg(F.count("order_item_id").alias("lines"),
-                 F.sum("quantity").alias("units"),
-                 F.sum(line_cents(F.col("quantity"), F.col("unit_price"))).alias("amount")))
+    joined = orders_with_status(t, statuses).join(line_totals_by_order(t), "order_id", how)
+    return joined.select("order_id", "customer_id", "order_date", "status",
+                         F.coalesce(F.col("lines"), F.lit(0)).alias("lines"), "units", "amount")
 
 
 def completed_order_totals(t: ShopTables, keep_orders_without_lines: bool = False) -> DataFrame:

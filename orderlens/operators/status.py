@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import ALLOWED_STATUSES, pct
 from orderlens.functions.reference_sql import pct_of
-from orderlens.sources.tables import ShopTables, distinct_changes, distinct_orders
+from orderlens.sources.tables import ShopTables, distinct_changes, orders_by_id
 
 
 def classify_changes(t: ShopTables) -> DataFrame:
@@ -54,7 +54,7 @@ def apply_status_changes(t: ShopTables) -> DataFrame:
     valid = classify_changes(t).where(F.col("reject_reason").isNull())
     latest = latest_valid_change(valid).select("order_id", F.col("status").alias("_new"),
                                                F.col("changed_at").alias("status_changed_at"))
-    orders = distinct_orders(t, "customer_id", "order_date", "status")
+    orders = orders_by_id(t.orders.select("order_id", "customer_id", "order_date", "status"))
     return (orders.join(latest, "order_id", "left")
             .select("order_id", "customer_id", "order_date",
                     F.when(F.col("status_changed_at").isNotNull(), F.col("_new")).otherwise(F.col("status"))

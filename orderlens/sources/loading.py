@@ -42,11 +42,12 @@ def split_valid(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     tagged = rows.withColumn("reject_reason", reason)
     invalid = tagged.where(F.col("reject_reason").isNotNull())
 
-    # Hash-partitioned on the key once: the copy count, the key check and
-    # their join all run inside this partitioning.
+    # Copies are counted with a partial aggregate first, so they collapse in
+    # each map task; the distinct rows are then hash-partitioned on the key
+    # once, and the key check and its join run inside that partitioning.
     distinct = (tagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
-                .repartition(key)
-                .groupBy(*columns).agg(F.count("*").alias("_copies")))
+                .groupBy(*columns).agg(F.count("*").alias("_copies"))
+                .repartition(key))
     variants = distinct.groupBy(key).agg(F.count("*").alias("_variants"))
     checked = distinct.join(variants, key)
     unique = F.col("_variants") == 1

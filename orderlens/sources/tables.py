@@ -2,9 +2,10 @@
 
 Raw exports re-deliver rows: copies share their key and are identical, so the
 distinct rows of any projection that includes the key hold each key once.
-The distinct views are hash-partitioned on ``order_id`` first: ``distinct``
-is then satisfied by that partitioning, and so are the joins and per-order
-aggregates that follow, so the table moves once.
+Every distinct view is an aggregate whose partial step runs inside each map
+task before the shuffle, so copies collapse where they are read: even a row
+re-delivered millions of times moves as one row per task, never as a group
+that one reducer has to absorb.
 """
 
 from __future__ import annotations
@@ -95,24 +96,37 @@ def read_shop_tables(spark: SparkSession, path: str, with_status_changes: bool =
 
 
 def distinct_orders(t: ShopTables, *columns: str) -> DataFrame:
-    """One row per distinct ``order_id`` of the header table, with the given columns."""
+    """One row per distinct ``order_id`` of the header table, with the given columns.
+
+    For reports that group by other columns next; joins on ``order_id`` use
+    :func:`orders_by_id`, which lands already partitioned on the key.
+    """
     cols = ["order_id", *[c for c in columns if c != "order_id"]] if columns else t.orders.columns
-    return t.orders.select(*cols).repartition("order_id").distinct()
+    return t.orders.select(*cols).distinct()
+
+
+def orders_by_id(headers: DataFrame) -> DataFrame:
+    """Header rows reduced to one row per ``order_id``, hash-partitioned on it.
+
+    Copies share their ``order_id`` and are identical, so keeping any one row
+    per key is exact. The aggregate on ``order_id`` collapses copies in each
+    map task before its shuffle, and the joins and per-order aggregates that
+    follow reuse its partitioning (a sort-merge join also reuses its sort).
+    """
+    return headers.dropDuplicates(["order_id"])
 
 
 def distinct_lines(t: ShopTables, *columns: str) -> DataFrame:
-    """One row per distinct ``order_item_id`` of the line table, partitioned on ``order_id``."""
+    """One row per distinct ``order_item_id`` of the line table, with the given columns."""
     cols = ["order_item_id", *[c for c in columns if c != "order_item_id"]] if columns else t.order_lines.columns
-    if "order_id" not in cols:
-        return t.order_lines.select(*cols).distinct()
-    return t.order_lines.select(*cols).repartition("order_id").distinct()
+    return t.order_lines.select(*cols).distinct()
 
 
 def distinct_changes(t: ShopTables) -> DataFrame:
     """One row per distinct ``change_id`` of the status change feed."""
     if t.status_changes is None:
         raise ValueError("this analysis needs the order_status_changes table")
-    return t.status_changes.repartition("order_id").distinct()
+    return t.status_changes.distinct()
 
 
 def describe_tables(t: ShopTables) -> DataFrame:

@@ -51,13 +51,63 @@ def test_customer_grain_never_uses_one_partition(shop, analysis):
     assert "SinglePartition" not in plan_of(analysis(shop))
 
 
-def test_lines_shuffle_once_and_filters_reach_the_scan(spark, shop):
+FACT_TABLES = ("order_headers.parquet", "order_lines.parquet", "order_status_changes.parquet")
+AGGREGATES = ("HashAggregate", "SortAggregate", "ObjectHashAggregate")
+
+
+def _children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def raw_fact_rows_shuffled(plan) -> list[str]:
+    """Fact-table scans whose rows reach a shuffle with no partial aggregate on the way.
+
+    Re-delivered copies must collapse in the map task that reads them, so a
+    row sent many times never moves as a group that one reducer absorbs.
+    """
+    found = []
+
+    def below_exchange(node):
+        name = node.nodeName()
+        if name.startswith(AGGREGATES) or name == "Exchange":
+            return
+        if node.simpleString(100).startswith("FileScan"):
+            found.extend(t for t in FACT_TABLES if t in node.toString())
+            return
+        for child in _children(node):
+            below_exchange(child)
+
+    def walk(node):
+        if node.nodeName() == "Exchange" and "hashpartitioning" in node.simpleString(100):
+            for child in _children(node):
+                below_exchange(child)
+        for child in _children(node):
+            walk(child)
+
+    walk(plan)
+    return found
+
+
+@pytest.fixture()
+def large_cluster_plans(spark):
+    """Plans as a large input gets them: no broadcast of fact tables, no runtime re-planning."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = plan_of(revenue.monthly_revenue(shop))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert plan.count("hashpartitioning(order_id") == 2, "one shuffle of each fact table"
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+@pytest.mark.parametrize("analysis", ANALYSES, ids=lambda f: f.__name__)
+def test_copies_collapse_before_every_shuffle(shop, analysis, large_cluster_plans):
+    plan = analysis(shop)._jdf.queryExecution().executedPlan()
+    assert raw_fact_rows_shuffled(plan) == []
+
+
+def test_headers_shuffle_once_and_filters_reach_the_scan(shop, large_cluster_plans):
+    plan = plan_of(revenue.monthly_revenue(shop))
+    assert plan.count("Exchange hashpartitioning(order_id") == 2, "headers once, per-order line totals once"
     assert "EqualTo(status,completed)" in plan
     assert "ReadSchema: struct<order_item_id:bigint,order_id:bigint,quantity:int,unit_price:double>" in plan
 
