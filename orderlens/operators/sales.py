@@ -45,8 +45,13 @@ def completed_lines(t: ShopTables) -> DataFrame:
 
     ``cents`` is the exact line amount in whole cents (null when quantity or
     price is null); the other columns are those of the sales fact.
+    The headers are deduplicated with a plain ``distinct`` here, so both join
+    inputs come straight from a shuffle on ``order_id``. Adaptive execution can
+    then split the lines of an order holding a large share of all lines over
+    several tasks (a skew join), each of them meeting the order's one header.
     """
-    orders = orders_with_status(t, [COMPLETED]).drop("status")
+    headers = t.orders.where(F.col("status") == COMPLETED).select("order_id", "customer_id", "order_date")
+    orders = headers.distinct()
     lines = distinct_lines(t, "order_id", "product_id", "quantity", "unit_price")
     return (lines.join(orders, "order_id")
             .select("order_item_id", "order_id", "customer_id", "order_date", "product_id", "quantity",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_dir
 from orderlens.operators import approx, cohorts, customers, models, products, quality, revenue, rfm, sales, status
@@ -115,3 +116,44 @@ def test_headers_shuffle_once_and_filters_reach_the_scan(shop, large_cluster_pla
 def test_rank_filter_becomes_a_partial_top_k(shop):
     plan = plan_of(customers.top_customers_by_state(shop))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+SKEW_CONF = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+             "spark.sql.shuffle.partitions": "16"}
+
+
+def test_an_order_holding_a_third_of_all_lines_is_split(spark, scratch):
+    # Made-up shop for the test: order 1 holds every third line, the rest spread over 2,000 orders.
+    n = 60_000
+    lines = spark.range(n).select(
+        F.col("id").alias("order_item_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 2000 + 2).alias("order_id"),
+        (F.col("id") % 20).alias("product_id"), F.lit(1).cast("int").alias("quantity"),
+        F.lit(2.5).alias("unit_price"))
+    orders = spark.range(1, 2002).select(
+        F.col("id").alias("order_id"), (F.col("id") % 300).alias("customer_id"),
+        F.expr("date_add(date'2024-01-01', cast(id % 300 as int))").alias("order_date"),
+        F.lit("completed").alias("status"), F.current_timestamp().alias("loaded_at"))
+    customers = spark.range(300).select(
+        F.col("id").alias("customer_id"), F.lit("name").alias("customer_name"), F.lit("city").alias("city"),
+        F.lit("state").alias("state"), F.lit(None).cast("date").alias("signup_date"))
+    catalog = spark.range(20).select(F.col("id").alias("product_id"), F.lit("product").alias("product_name"),
+                                     F.lit("category").alias("category"), F.lit(2.5).alias("unit_price"))
+    for name, frame in [("customers", customers), ("products", catalog), ("order_headers", orders),
+                        ("order_lines", lines)]:
+        frame.write.parquet(f"{scratch}/{name}.parquet")
+    before = {k: spark.conf.get(k) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        report = products.top_products(read_shop_tables(spark, scratch, with_status_changes=False), n=20)
+        got = sorted(r.units_sold for r in report.collect())
+        plan = plan_of(report)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == [n // 20] * 20
+    assert "SortMergeJoin(skew=true)" in plan
