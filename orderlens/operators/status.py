@@ -50,8 +50,15 @@ def latest_valid_change(changes: DataFrame) -> DataFrame:
 
 
 def apply_status_changes(t: ShopTables) -> DataFrame:
-    """One row per distinct order with its current status after the valid changes."""
-    valid = classify_changes(t).where(F.col("reject_reason").isNull())
+    """One row per distinct order with its current status after the valid changes.
+
+    Changes with a valid status are reduced to the latest one per order before
+    they meet the orders (a partial aggregate, so an order with very many
+    changes sends one row per map task); changes of unknown orders find no
+    order in the left join and drop out, as their classification says.
+    """
+    status = F.col("status")
+    valid = distinct_changes(t).where(status.isNotNull() & status.isin(*ALLOWED_STATUSES))
     latest = latest_valid_change(valid).select("order_id", F.col("status").alias("_new"),
                                                F.col("changed_at").alias("status_changed_at"))
     orders = orders_by_id(t.orders.select("order_id", "customer_id", "order_date", "status"))
