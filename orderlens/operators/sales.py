@@ -1,14 +1,15 @@
 """The sales facts every revenue analysis starts from.
 
-Plan shape: copies are removed before anything is joined. The headers are
-reduced to one row per ``order_id`` by an aggregate on that key and the lines
-to their distinct rows; both aggregates run partially inside each map task
-before their shuffle, so re-delivered copies collapse where they are read. The
-headers land hash-partitioned on ``order_id``, ready for the join. Per-order
-rollups aggregate the lines per order *before* the join, so even an order
-holding a large share of all lines reaches the join as one row, and every
-later aggregate is partial (map-side) first, so hot customers or products
-never land whole in one task.
+Plan shape: copies are removed before anything is joined, by aggregates
+that run partially inside each map task before their shuffle, so re-delivered
+copies collapse where they are read. Per-order rollups reduce the headers to
+one row per ``order_id`` by an aggregate on that key (landing partitioned for
+the join) and aggregate the lines per order *before* the join, so even an
+order holding a large share of all lines reaches the join as one row. The
+line-level fact joins distinct lines to distinct headers that each come
+straight from a shuffle on ``order_id``, which lets adaptive execution split a
+hot order over several tasks. Every later aggregate is partial (map-side)
+first, so hot customers or products never land whole in one task.
 """
 
 from __future__ import annotations
