@@ -111,7 +111,8 @@ def orders_by_id(headers: DataFrame) -> DataFrame:
     Copies share their ``order_id`` and are identical, so keeping any one row
     per key is exact. The aggregate on ``order_id`` collapses copies in each
     map task before its shuffle, and the joins and per-order aggregates that
-    follow reuse its partitioning (a sort-merge join also reuses its sort).
+    follow reuse its partitioning (and its sort, when a string column makes
+    the aggregate sort-based).
     """
     return headers.dropDuplicates(["order_id"])
 
