@@ -10,7 +10,6 @@ powers of two, so that they need no padding either.
 from __future__ import annotations
 
 import functools
-import json
 import os
 from collections.abc import Iterator
 
@@ -65,54 +64,43 @@ def word_tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-class WordTokenizer:
-    """A tokenizer whose tokens never span white space, applied once to each distinct word.
+class WordTokenizer(dict):
+    """A tokenizer whose tokens never span white space: a store of words and their ids, filled as words appear.
 
     Letters and the marks that follow them are coded apart, as the tokenizer
-    does, so a word is learned once for all its punctuation and in either case.
-    The store of known words is emptied when it reaches ``limit`` entries, which
-    bounds its memory and changes no result.
+    does, so a word is coded once for all its punctuation and in either case.
+    The store is emptied when it reaches ``limit`` entries, which bounds its
+    memory and changes no result.
     """
 
     marks = ".,;:!?#$%&*|"
 
     def __init__(self, definition: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        # A word of lower-case ASCII letters passes normalization and splitting unchanged.
-        self.plain = Tokenizer.from_str(json.dumps(
-            json.loads(definition) | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}))
-        self.known: dict[bytes, bytes] = {}
         self.limit = limit
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
+        if len(self) > self.limit:
+            self.clear()
         words = (text if b"<|" in text else text.lower()).split()  # special tokens are case-sensitive
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(words)
-            return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: list[bytes]) -> None:
-        if len(self.known) > self.limit:
-            self.known = {}
-        known = self.known
-        parts, whole = {}, set()
-        for word in {word for word in words if word not in known}:
+        return b"".join(map(self.__getitem__, words))
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha() and word.islower():  # lower-case ASCII letters pass normalization and splitting unchanged
+            ids = [token.id for token in self.tokenizer.model.tokenize(word.decode())]
+        else:
             text = word.decode()
             letters = text.rstrip(self.marks)
             if letters != text and letters.isalpha():
-                parts[word] = letters.encode(), word[len(letters.encode()):]
-                whole.update(part for part in parts[word] if part not in known)
-            else:
-                whole.add(word)
-        plain = [word for word in whole if word.isalpha() and word.islower()]
-        for tokenizer, new in ((self.plain, plain), (self.tokenizer, list(whole.difference(plain)))):
-            coded = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            known.update((word, np.array(ids.ids, "<u4").tobytes()) for word, ids in zip(new, coded))
-        for word, (letters, marks) in parts.items():
-            known[word] = known[letters] + known[marks]
+                size = len(letters.encode())
+                self[word] = ids = self[word[:size]] + self[word[size:]]
+                return ids
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self[word] = coded = np.array(ids, "<u4").tobytes()
+        return coded
 
 
 class Packer:
