@@ -75,7 +75,7 @@ class WordTokenizer(dict):
 
     marks = ".,;:!?#$%&*|"
 
-    def __init__(self, definition: str, limit: int = 1_000_000):
+    def __init__(self, definition: str, limit: int = 400_000):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)

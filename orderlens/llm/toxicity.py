@@ -24,7 +24,7 @@ from orderlens.llm.word_hashing import LETTERS_DIGITS, Words, mix, text_slices
 
 WINDOW, STEP = 32, 24
 SEQUENCE, BITS = 5, 17
-_BYTES = 64  # of a word are looked at together
+_BYTES = 16  # of a word are looked at together
 
 
 class WordInputs:
@@ -70,6 +70,20 @@ class WordInputs:
             found[:-1, 2] = np.add.reduceat(sequences, self.bounds) / np.diff(np.append(self.bounds, len(self.cells)))
         return found
 
+    def cells_of_texts(self, texts_at_once: int = 200) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct word cells and sequence cells of each text, as ``text << BITS | cell``."""
+        sizes = np.diff(np.append(self.bounds, len(self.cells)))
+        of_words, of_sequences = [], []
+        for low in range(0, len(self.words.counts), texts_at_once):
+            first, end = self.words.first[[low, min(low + texts_at_once, len(self.words.counts))]]
+            pairs = np.unique(self.words.word_row()[first:end] << 32 | self.which[first:end])
+            row, word = pairs >> 32, pairs & 0xFFFFFFFF
+            of_words.append(np.unique(row << BITS | self.word_cells[word]))
+            count = sizes[word]
+            place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - self.bounds[word], count)
+            of_sequences.append(np.unique(np.repeat(row, count) << BITS | self.cells[place]))
+        return np.concatenate(of_words), np.concatenate(of_sequences)
+
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every window; the windows of a text cover all its words."""
         count = np.maximum(1, -(-(self.words.counts - WINDOW) // STEP) + 1) * (self.words.counts > 0)
@@ -81,7 +95,8 @@ class WordInputs:
         """For each window, the input of each place and whether the text reaches so far."""
         places = start[:, None] + np.arange(WINDOW)
         present = places < self.words.first[row + 1][:, None]
-        return np.where(present, np.append(self.which, 0)[np.where(present, places, 0)], len(self.hashes)), present
+        index = np.where(present, np.append(self.which, 0)[np.where(present, places, 0)], len(self.hashes))
+        return index.astype(np.int32), present
 
 
 @dataclass
@@ -106,17 +121,18 @@ class ToxicityModel:
         return sigmoid(self.scale * np.where(np.isfinite(best), best, -8.0) - self.shift)
 
 
-def _evidence(rows: np.ndarray, cells: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """How much more often toxic texts hold each cell than clean ones do, from -1 to 1.
+def _evidence(pairs: np.ndarray, labels: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """How much more often toxic texts hold each cell than clean ones do, from -1 to 1, among the texts ``of``.
 
     The logarithm of the ratio moves towards 0 by 1.5 standard errors, so that rare
     words say nothing and the scale does not depend on the number of texts.
     """
-    pairs = np.unique(rows.astype(np.int64) << BITS | cells)
+    pairs = pairs[of[pairs >> BITS]]
     row, cell = pairs >> BITS, pairs & ((1 << BITS) - 1)
+    labels_of = labels[of]
     toxic = np.bincount(cell, weights=labels[row], minlength=1 << BITS)
     clean = np.bincount(cell, weights=1 - labels[row], minlength=1 << BITS)
-    ratio = np.log((toxic + 0.5) / (labels.sum() + 1)) - np.log((clean + 0.5) / ((1 - labels).sum() + 1))
+    ratio = np.log((toxic + 0.5) / (labels_of.sum() + 1)) - np.log((clean + 0.5) / ((1 - labels_of).sum() + 1))
     sure = np.maximum(np.abs(ratio) - 1.5 * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5)), 0)
     return np.tanh(np.sign(ratio) * sure / 2).astype(np.float32)
 
@@ -137,26 +153,18 @@ def learn_toxicity(texts: list[str], labels: list[int], rounds: int = 16, rescor
         network.weights["o"][:] = 0
         return ToxicityModel(np.zeros((2, 1 << BITS), np.float32), network, 0.0, -5.0 if labels.sum() else 5.0)
     inputs = WordInputs(pa.array(texts, pa.string()))
-    word_rows = inputs.words.word_row()
-    pairs = np.unique(word_rows.astype(np.int64) << 32 | inputs.which)  # each word of a text once
-    rows, words = pairs >> 32, pairs & 0xFFFFFFFF
-    sizes = np.diff(np.append(inputs.bounds, len(inputs.cells)))
-    spread = np.repeat(np.arange(len(words)), sizes[words])
-    within = np.arange(len(spread)) - np.repeat(np.cumsum(sizes[words]) - sizes[words], sizes[words])
-    cells = inputs.cells[inputs.bounds[words][spread] + within]
+    word_pairs, sequence_pairs = inputs.cells_of_texts()
 
     def evidence(of: np.ndarray) -> np.ndarray:
-        a, b = of[rows], of[rows[spread]]
-        return np.stack([_evidence(np.cumsum(of)[rows[a]] - 1, inputs.word_cells[words[a]], labels[of]),
-                         _evidence(np.cumsum(of)[rows[spread][b]] - 1, cells[b], labels[of])])
+        return np.stack([_evidence(word_pairs, labels, of), _evidence(sequence_pairs, labels, of)])
 
     half = random.permutation(len(labels)) % 2 == 0
     row, start = inputs.windows()
     count = len(inputs.hashes) + 1
     features = np.concatenate([inputs.features(evidence(~half)), inputs.features(evidence(half))])
     index, present = inputs.read(row, start)
-    index = index + np.where(half[row], 0, count)[:, None]
-    logits = features[index][:, :, :2].max(axis=1).sum(axis=1)  # before training: the strongest evidence
+    index += np.where(half[row], 0, count).astype(np.int32)[:, None]
+    logits = features[:, :2].sum(axis=1)[index].max(axis=1)  # before training: the strongest evidence
     mean = {name: np.zeros_like(value) for name, value in network.weights.items()}
     square = {name: np.zeros_like(value) for name, value in network.weights.items()}
     step, balance = 0, len(labels) / 2 / np.array([(1 - labels).sum(), labels.sum()])
@@ -210,7 +218,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def fitted_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> ToxicityModel:
+def fitted_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 2400) -> ToxicityModel:
     """A model from the labels of four of five folds, ``sample_rows`` of them at most or so."""
     return learn_toxicity(*collected(labelled_texts(docs, labels, "toxic", fold(5) != 0, sample_rows)))
 
