@@ -90,13 +90,20 @@ def duplicate_key_report(t: ShopTables) -> DataFrame:
 
 
 def orphan_order_lines(t: ShopTables) -> DataFrame:
-    """Distinct lines whose order or product does not exist, saying which is missing."""
+    """Distinct lines whose order or product does not exist, saying which is missing.
+
+    The missing ids are found first, on distinct ids. All lines then meet only
+    those few ids, so a product on very many lines is never gathered in one task.
+    """
     lines = distinct_lines(t)
-    orders = t.orders.select("order_id").distinct().withColumn("_order_found", F.lit(True))
-    products = t.products.select("product_id").distinct().withColumn("_product_found", F.lit(True))
-    flagged = (lines.join(orders, "order_id", "left").join(products, "product_id", "left")
-               .withColumn("missing_order", F.col("_order_found").isNull())
-               .withColumn("missing_product", F.col("_product_found").isNull()))
+
+    def missing(parent: DataFrame, key: str, flag: str) -> DataFrame:
+        ids = t.order_lines.select(key).distinct().join(parent.select(key).distinct(), key, "left_anti")
+        return ids.withColumn(flag, F.lit(True))
+
+    flagged = (lines.join(missing(t.orders, "order_id", "missing_order"), "order_id", "left")
+               .join(missing(t.products, "product_id", "missing_product"), "product_id", "left")
+               .fillna(False, ["missing_order", "missing_product"]))
     return (flagged.where(F.col("missing_order") | F.col("missing_product"))
             .select("order_item_id", "order_id", "product_id", "quantity",
                     F.col("unit_price").cast("double").alias("unit_price"), "missing_order", "missing_product"))

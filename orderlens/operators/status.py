@@ -16,25 +16,25 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import ALLOWED_STATUSES, pct
 from orderlens.functions.reference_sql import pct_of
+from orderlens.sources.store import TableStore
 from orderlens.sources.tables import ShopTables, distinct_changes, orders_by_id
 
 
-def classify_changes(t: ShopTables) -> DataFrame:
-    """Distinct changes with the reason each is set aside (null when valid).
+def rejected_status_changes(t: ShopTables) -> DataFrame:
+    """Distinct changes that cannot be applied, with ``invalid_status`` and ``unknown_order``; both can be true.
 
-    Reasons: ``invalid_status`` and ``unknown_order``.
+    The ids of unknown orders are found first, on distinct ids. The changes then
+    meet only those few ids, so an order with very many changes is never gathered.
     """
-    orders = t.orders.select("order_id").distinct().withColumn("_known", F.lit(True))
-    changes = distinct_changes(t).join(orders, "order_id", "left")
+    changes = distinct_changes(t)
+    unknown = (t.status_changes.select("order_id").distinct()
+               .join(t.orders.select("order_id").distinct(), "order_id", "left_anti").withColumn("_unknown", F.lit(True)))
     status = F.col("status")
-    reason = (F.when(status.isNull() | ~status.isin(*ALLOWED_STATUSES), "invalid_status")
-              .when(F.col("_known").isNull(), "unknown_order"))
-    return changes.withColumn("reject_reason", reason).drop("_known")
-
-
-def rejected_status_changes(t: ShopTables) -> DataFrame:
-    """Changes that are not applied, with the reason."""
-    return classify_changes(t).where(F.col("reject_reason").isNotNull())
+    flagged = changes.join(unknown, "order_id", "left").withColumns({
+        "invalid_status": status.isNull() | ~status.isin(*ALLOWED_STATUSES),
+        "unknown_order": F.coalesce("_unknown", F.lit(False))})
+    return flagged.where("invalid_status or unknown_order").select(*changes.columns, "invalid_status", "unknown_order").select(
+        "change_id", "order_id", "status", "changed_at", "received_at", "invalid_status", "unknown_order")
 
 
 def latest_valid_change(changes: DataFrame) -> DataFrame:
@@ -68,6 +68,16 @@ def apply_status_changes(t: ShopTables) -> DataFrame:
                     .alias("status"), "status_changed_at"))
 
 
+def merge_status_changes(t: ShopTables, store: TableStore) -> DataFrame:
+    """Replace ``orders`` in the store by the orders with their current status, and ``rejected_changes`` by the changes set aside.
+
+    Returns the orders as written.
+    """
+    orders = store.write(apply_status_changes(t), "orders")
+    store.write(rejected_status_changes(t), "rejected_changes")
+    return store.read_snapshot(orders)
+
+
 def current_status_breakdown(t: ShopTables) -> DataFrame:
     """Completion, cancellation and return rates after applying the status change feed."""
     counts = apply_status_changes(t).groupBy("status").agg(F.count("*").alias("order_count"))
@@ -93,6 +103,14 @@ cur AS (SELECT oh.order_id, oh.customer_id, oh.order_date, coalesce(l.status, oh
 
 APPLY_STATUS_CHANGES_SQL = _CURRENT + "SELECT * FROM cur"
 
+REJECTED_STATUS_CHANGES_SQL = """
+SELECT * FROM (
+  SELECT DISTINCT change_id, order_id, status, changed_at, received_at,
+         coalesce(status NOT IN ('completed', 'cancelled', 'returned'), true) AS invalid_status,
+         order_id NOT IN (SELECT order_id FROM order_headers) AS unknown_order
+  FROM order_status_changes)
+WHERE invalid_status OR unknown_order"""
+
 CURRENT_STATUS_BREAKDOWN_SQL = _CURRENT + f"""
 SELECT status, count(*) AS order_count, {pct_of('count(*)', '(SELECT count(*) FROM cur)')} AS pct_of_all_orders
 FROM cur GROUP BY status ORDER BY order_count DESC"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import approx, cohorts, customers, models, products, quality, revenue, rfm, sales, status
 from orderlens.plans import reports
-from orderlens.session import scratch_path
+from orderlens.session import shared_path
 from orderlens.sources import loading, writers
 from orderlens.sources import schema as S
 from orderlens.sources.store import TableStore
@@ -65,6 +65,7 @@ last_completed_order = on_tables(customers.last_completed_order)
 customer_first_order_profile = on_tables(customers.customer_first_order_profile)
 inactive_customers = on_tables(customers.inactive_customers)
 customer_order_gaps = on_tables(customers.customer_order_gaps)
+reactivated_customers = on_tables(customers.reactivated_customers)
 basket_size_distribution = on_tables(customers.basket_size_distribution)
 
 rfm_metrics = on_tables(rfm.rfm_metrics)
@@ -92,7 +93,7 @@ orphan_order_lines = on_tables(quality.orphan_order_lines)
 table_counts = on_tables(quality.table_counts)
 late_arrivals_by_month = on_tables(quality.late_arrivals_by_month)
 
-apply_status_changes = on_tables(status.apply_status_changes)
+rejected_status_changes = on_tables(status.rejected_status_changes)
 current_status_breakdown = on_tables(status.current_status_breakdown)
 
 approx_monthly_active_customers = on_tables(approx.approx_monthly_active_customers)
@@ -105,10 +106,11 @@ repeat_buyer_propensity = on_tables(models.repeat_buyer_propensity)
 monthly_revenue_forecast = on_tables(models.monthly_revenue_forecast)
 
 
-# Sinks: each run writes under a fresh folder in the cluster's shared
-# checkpoint location and returns what it reads back.
-def _store(spark: SparkSession, name: str) -> TableStore:
-    return TableStore(spark, scratch_path(spark, name))
+# Sinks: each run replaces the tables of the run before it in ``target`` and returns
+# what it reads back. The default target is one folder per job under the
+# cluster's shared checkpoint location.
+def _store(spark: SparkSession, name: str, target: str | None) -> TableStore:
+    return TableStore(spark, target or shared_path(spark, name))
 
 
 def _raw(spark: SparkSession, path: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
@@ -120,39 +122,44 @@ def read_shop_tables_report(spark: SparkSession, path: str) -> DataFrame:
     return describe_tables(read_shop_tables(spark, path, with_status_changes=False))
 
 
-def write_shop_tables(spark: SparkSession, path: str) -> DataFrame:
-    """Replace-and-load the four shop tables into a fresh store and report the rows read back."""
-    return writers.write_shop_tables(read_shop_tables(spark, path), _store(spark, "shop-tables"))
+def write_shop_tables(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Replace-and-load the four shop tables in a store and report the rows read back."""
+    return writers.write_shop_tables(read_shop_tables(spark, path), _store(spark, "shop-tables", target))
 
 
-def write_clustered_tables(spark: SparkSession, path: str) -> DataFrame:
+def write_clustered_tables(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Write the shop tables split by order month and clustered by order id; rows per month folder."""
-    return writers.write_clustered_tables(read_shop_tables(spark, path), _store(spark, "clustered-tables"))
+    return writers.write_clustered_tables(read_shop_tables(spark, path), _store(spark, "clustered-tables", target))
 
 
-def load_shop_tables(spark: SparkSession, path: str) -> DataFrame:
+def load_shop_tables(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Validate and load the raw shop tables, quarantining rejected rows; counts per table."""
-    return loading.load_shop_tables(_raw(spark, path, S.SHOP_TABLES), _store(spark, "shop-load"))
+    return loading.load_shop_tables(_raw(spark, path, S.SHOP_TABLES), _store(spark, "shop-load", target))
 
 
-def dedupe_raw_tables(spark: SparkSession, path: str) -> DataFrame:
+def dedupe_raw_tables(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Write the distinct rows of the five raw tables; counts of rows removed per table."""
-    return writers.dedupe_raw_tables(_raw(spark, path, S.RAW_TABLES), _store(spark, "deduped-tables"))
+    return writers.dedupe_raw_tables(_raw(spark, path, S.RAW_TABLES), _store(spark, "deduped-tables", target))
 
 
-def query_report_batch(spark: SparkSession, path: str) -> DataFrame:
+def apply_status_changes(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Merge the status changes into the order table and set rejected changes aside; the orders as written."""
+    return status.merge_status_changes(read_shop_tables(spark, path), _store(spark, "current-orders", target))
+
+
+def query_report_batch(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Compute and write the ten batch-report analyses; rows written per report."""
-    return reports.query_report_batch(read_shop_tables(spark, path), _store(spark, "report-batch"))
+    return reports.query_report_batch(read_shop_tables(spark, path), _store(spark, "report-batch", target))
 
 
-def dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Refresh the seven dashboard tables; rows written per table."""
-    return reports.dashboard_refresh(read_shop_tables(spark, path), _store(spark, "dashboard"))
+    return reports.dashboard_refresh(read_shop_tables(spark, path), _store(spark, "dashboard", target))
 
 
-def write_reports(spark: SparkSession, path: str) -> DataFrame:
+def write_reports(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Compute and write all fourteen analyses; rows written per analysis."""
-    return reports.write_reports(read_shop_tables(spark, path), _store(spark, "reports"))
+    return reports.write_reports(read_shop_tables(spark, path), _store(spark, "reports", target))
 
 
 def run_sql(spark: SparkSession, path: str) -> DataFrame:

@@ -53,6 +53,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """The same folder for ``name`` in every run, under the shared folder that the cluster names."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{configured.rstrip('/')}/orderlens-tables/{name}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run's tables."""
     root = checkpoint_root(spark).rstrip("/")

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 import edge_fixture as fx
-from orderlens.operators import cohorts, customers, revenue
+from orderlens.operators import cohorts, customers, revenue, status
 from orderlens.plans import reports
 from orderlens.sources import loading, writers
 from orderlens.sources import schema as S
 from orderlens.sources.store import TableStore
+from orderlens.sources.tables import read_shop_tables
 
 
 def counts(df) -> dict:
@@ -90,3 +91,13 @@ def test_run_sql_sees_tables_under_their_names(spark):
     shop = fx.build(spark)
     got = reports.run_sql(shop, "SELECT count(*) FROM order_headers o JOIN customers c USING (customer_id)")
     assert got.collect()[0][0] == 10
+
+
+def test_status_merge_replaces_orders_and_keeps_rejects(spark, scratch):
+    shop = read_shop_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    store = TableStore(spark, scratch)
+    first = status.merge_status_changes(shop, store).count()
+    fewer = shop.with_frames(orders=shop.orders.where("order_id % 2 = 0"))
+    second = status.merge_status_changes(fewer, store).count()
+    assert 0 < second < first and store.read("orders").count() == second
+    assert store.read("rejected_changes").where("unknown_order").count() > 0
