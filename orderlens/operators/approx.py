@@ -33,8 +33,10 @@ def approx_monthly_active_customers(t: ShopTables, rsd: float = DISTINCT_RSD) ->
                     F.col("active_customers").cast("double").alias("active_customers")))
 
 
-def approx_buyers_by_state(t: ShopTables, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct known customers with a completed order, per state as stored.
+def approx_buyers_by_state(t: ShopTables) -> DataFrame:
+    """Distinct known customers with a completed order, per state as stored.
+
+    Each buyer is one row after the join, so a plain count is exact and cheaper than a sketch.
 
     Order rows are reduced to distinct buyer ids map-side before meeting the
     customer table, so busy accounts do not skew the join.
@@ -42,7 +44,7 @@ def approx_buyers_by_state(t: ShopTables, rsd: float = DISTINCT_RSD) -> DataFram
     buyer_ids = t.orders.where(F.col("status") == COMPLETED).select("customer_id").distinct()
     states = t.customers.select("customer_id", "state")
     return (buyer_ids.join(states, "customer_id")
-            .groupBy("state").agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers")))
+            .groupBy("state").agg(F.count("*").cast("double").alias("buyers")))
 
 
 def approx_spend_quantiles(t: ShopTables, quantiles: tuple[float, ...] = QUANTILES,

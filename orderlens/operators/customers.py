@@ -173,6 +173,16 @@ def customer_order_gaps(t: ShopTables) -> DataFrame:
                     F.coalesce(F.col("max_gap"), F.lit(0)).cast("long").alias("max_gap_days")))
 
 
+def reactivated_customers(t: ShopTables, days: int = 90) -> DataFrame:
+    """Per month, the customers who completed an order ``days`` or more after their previous one."""
+    dated = t.orders.where((F.col("status") == COMPLETED) & F.col("order_date").isNotNull())
+    order_days = dated.select("customer_id", "order_date").distinct()
+    before = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    returns = order_days.withColumn("gap", F.datediff("order_date", before)).where(F.col("gap") >= days)
+    return (returns.select("customer_id", F.date_format("order_date", "yyyy-MM").alias("month")).distinct()
+            .groupBy("month").agg(F.count("*").alias("reactivated_customers")).orderBy("month"))
+
+
 def basket_size_distribution(t: ShopTables) -> DataFrame:
     """How many completed orders have zero, one, two or more distinct lines."""
     per_order = completed_order_totals(t, keep_orders_without_lines=True)
@@ -182,6 +192,14 @@ def basket_size_distribution(t: ShopTables) -> DataFrame:
 
 
 # Reference SQL (DuckDB over the raw tables) stating what each report returns.
+REACTIVATED_CUSTOMERS_SQL = """
+WITH days AS (SELECT DISTINCT customer_id, order_date FROM order_headers
+              WHERE status = 'completed' AND order_date IS NOT NULL),
+gaps AS (SELECT customer_id, order_date,
+                order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap FROM days)
+SELECT strftime(order_date, '%Y-%m') AS month, count(DISTINCT customer_id) AS reactivated_customers
+FROM gaps WHERE gap >= 90 GROUP BY 1"""
+
 STATUS_BREAKDOWN_SQL = with_shop(f"""
 SELECT status, count(*) AS order_count,
        {pct_of('count(*)', '(SELECT count(DISTINCT order_id) FROM order_headers)')} AS pct_of_all_orders

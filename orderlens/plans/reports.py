@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators import cohorts, customers, products, revenue, rfm
+from orderlens.session import checkpoint_root
 from orderlens.sources import schema as S
 from orderlens.sources.store import TableStore
 from orderlens.sources.tables import ShopTables
@@ -50,7 +51,7 @@ class _Shared:
 
     def retention(self) -> DataFrame:
         if self._retention is None:
-            self._retention = cohorts.cohort_retention(self.t)
+            self._retention = cohorts.cohort_retention(self.t).checkpoint()
         return self._retention
 
 
@@ -75,12 +76,18 @@ def _builders(shared: _Shared) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
+def _read_once(t: ShopTables) -> ShopTables:
+    """The tables with distinct orders and lines, checkpointed, so a batch reads and deduplicates the raw ones once."""
+    checkpoint_root(t.orders.sparkSession)
+    return t.with_frames(orders=t.orders.distinct().checkpoint(), order_lines=t.order_lines.distinct().checkpoint())
+
+
 def write_report_tables(t: ShopTables, store: TableStore, names: Iterable[str]) -> DataFrame:
     """Compute the named analyses over ``t`` and write each as its own table.
 
     Returns ``report_name, row_count`` read back from the written tables.
     """
-    builders = _builders(_Shared(t))
+    builders = _builders(_Shared(_read_once(t)))
     counts = []
     for name in names:
         path = store.write(builders[name](), name)
@@ -105,7 +112,10 @@ def write_reports(t: ShopTables, store: TableStore) -> DataFrame:
 
 
 def run_sql(t: ShopTables, statement: str) -> DataFrame:
-    """Run a Spark SQL statement over the shop tables registered as views under their stored names."""
+    """Run a Spark SQL statement over the shop tables registered as views under their stored names.
+
+    Temporary views of those names that the session already has are replaced.
+    """
     for name, df in t.frames().items():
         df.createOrReplaceTempView(name)
     return t.orders.sparkSession.sql(statement)

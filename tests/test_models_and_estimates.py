@@ -72,15 +72,20 @@ def test_forecast_beats_the_mean_on_held_out_months(shop):
     assert model_err < mean_err
 
 
-def test_propensity_ranks_held_out_buyers(shop):
+def test_propensity_ranks_buyers_of_a_later_period(shop):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    rows = models.propensity_features(shop).where("_trainable")
-    fold = F.xxhash64("customer_id") % 5 == 0
-    model = models.propensity_pipeline().fit(rows.where(~fold))
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(rows.where(fold)))
+    rows = models.one_time_buyers(shop, (180, 360))
+    model = models.propensity_pipeline().fit(rows.where("days_ago = 360"))
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(rows.where("days_ago = 180")))
     assert auc > 0.55
 
 
+def test_propensity_scores_only_buyers_with_one_completed_order(shop):
+    scored = models.repeat_buyer_propensity(shop)
+    orders = shop.orders.where("status = 'completed'").select("customer_id", "order_id").distinct()
+    assert scored.join(orders, "customer_id").groupBy("customer_id").count().where("count > 1").count() == 0
+
+
 def test_kmeans_labels_follow_spend(shop):
     clusters = models.rfm_kmeans_clusters(shop, k=4).withColumn("_m", F.log1p("monetary"))
     means = [r[1] for r in clusters.groupBy("cluster").agg(F.avg("_m")).orderBy("cluster").collect()]
