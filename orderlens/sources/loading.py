@@ -6,10 +6,10 @@ exact repeats load once and their extra copies are rejected; rows that share a
 key but differ are all rejected, since no copy can be trusted. Foreign keys
 are not enforced: orphan rows load, and the audits report them.
 
-Every rejected row goes to ``<table>_rejected`` with its reason, so loaded
-plus rejected rows always equal the input. Repeats are counted with one
-``groupBy`` over all columns and keys are checked on those distinct rows,
-so a key re-delivered many times is handled as one row with a count.
+Rejected rows go to ``<table>_rejected`` with their reason, one row for each
+distinct row and reason, with the number of ``copies``. So the loaded rows plus
+the sum of the copies always equal the input, and a row that was re-delivered
+very often stays one row. Each table is classified once, for both outputs.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import ALLOWED_STATUSES
+from orderlens.session import checkpoint_root
 from orderlens.sources import schema as S
 from orderlens.sources.store import TableStore
 from orderlens.sources.writers import canonical
@@ -31,35 +32,26 @@ CONFLICTING_KEY = "conflicting_key"
 
 
 def split_valid(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Split one table into loadable rows and rejected rows (with ``reject_reason``)."""
+    """Split one table into loadable rows and rejected rows (with ``reject_reason`` and ``copies``)."""
     columns = [f.name for f in S.CANONICAL_SCHEMAS[name].fields]
     key = S.KEYS[name]
-    rows = canonical(df, name)
     has_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
     reason = F.when(has_null, NULL_VALUE)
     if name == S.ORDER_HEADERS:
         reason = reason.when(~F.col("status").isin(*ALLOWED_STATUSES), UNKNOWN_STATUS)
-    tagged = rows.withColumn("reject_reason", reason)
-    invalid = tagged.where(F.col("reject_reason").isNotNull())
-
-    # Copies are counted with a partial aggregate first, so they collapse in
-    # each map task; the distinct rows are then hash-partitioned on the key
-    # once, and the key check and its join run inside that partitioning.
-    distinct = (tagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
-                .groupBy(*columns).agg(F.count("*").alias("_copies"))
-                .repartition(key))
-    variants = distinct.groupBy(key).agg(F.count("*").alias("_variants"))
-    checked = distinct.join(variants, key)
-    unique = F.col("_variants") == 1
-    loaded = checked.where(unique).select(*columns)
-    extra = (checked.where(unique & (F.col("_copies") > 1))
-             .select(*columns, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy"))
-             .select(*columns, F.lit(EXTRA_COPY).alias("reject_reason")))
-    conflicting = (checked.where(~unique)
-                   .select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-                   .select(*columns, F.lit(CONFLICTING_KEY).alias("reject_reason")))
-    rejected = invalid.unionByName(extra).unionByName(conflicting)
-    return loaded, rejected
+
+    # Copies collapse in each map task before the shuffle.
+    distinct = (canonical(df, name).groupBy(*columns).agg(F.count("*").alias("copies"))
+                .withColumn("reject_reason", reason))
+    conflicts = (distinct.where(F.col("reject_reason").isNull()).groupBy(key).count().where("count > 1")
+                 .select(key, F.lit(CONFLICTING_KEY).alias("_conflict")))
+    checkpoint_root(df.sparkSession)
+    classified = (distinct.join(conflicts, key, "left")
+                  .withColumn("reject_reason", F.coalesce("reject_reason", "_conflict")).checkpoint())
+    loads = F.col("reject_reason").isNull()
+    rejected = (classified.withColumn("copies", F.col("copies") - loads.cast("long")).where("copies > 0")
+                .select(*columns, F.coalesce("reject_reason", F.lit(EXTRA_COPY)).alias("reject_reason"), "copies"))
+    return classified.where(loads).select(*columns), rejected
 
 
 def load_shop_tables(raw: dict[str, DataFrame], store: TableStore) -> DataFrame:
@@ -76,7 +68,7 @@ def load_shop_tables(raw: dict[str, DataFrame], store: TableStore) -> DataFrame:
         loaded_path = store.write(loaded, name)
         rejected_path = store.write(rejected, f"{name}_rejected")
         input_rows = df.agg(F.count("*")).scalar()
-        rejected_rows = store.read_snapshot(rejected_path).agg(F.count("*")).scalar()
+        rejected_rows = store.read_snapshot(rejected_path).agg(F.coalesce(F.sum("copies"), F.lit(0))).scalar()
         frames.append(store.read_snapshot(loaded_path).agg(F.count("*").alias("loaded_rows"))
                       .select(F.lit(name).alias("table_name"), input_rows.cast("long").alias("input_rows"),
                               F.col("loaded_rows").cast("long").alias("loaded_rows"),

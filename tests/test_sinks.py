@@ -63,6 +63,16 @@ def test_load_quarantines_every_rejected_row(spark, scratch):
     assert again[S.ORDER_HEADERS] == 10 and store.read(S.ORDER_HEADERS).count() == 10
 
 
+def test_quarantine_counts_copies_instead_of_repeating_rows(spark, scratch):
+    # Made-up defects: one order delivered 50 times, one without a date delivered 20 times.
+    undated = (120, 1, None, "completed", fx._ts("2024-03-01"))
+    shop = fx.build(spark, orders=fx.ORDERS + [fx.ORDERS[0]] * 49 + [undated] * 20)
+    loaded, rejected = loading.split_valid(shop.orders, S.ORDER_HEADERS)
+    assert loaded.count() == len(fx.ORDERS)
+    assert {r.reject_reason: r.copies for r in rejected.collect()} == {"extra_copy": 49, "null_value": 20}
+    assert rejected.count() == 2
+
+
 def test_dedupe_is_idempotent(spark, scratch):
     shop = fx.with_copies(spark)
     store = TableStore(spark, os.path.join(scratch, "one"))
