@@ -37,6 +37,12 @@ def rejected_status_changes(t: ShopTables) -> DataFrame:
         "change_id", "order_id", "status", "changed_at", "received_at", "invalid_status", "unknown_order")
 
 
+def valid_changes(t: ShopTables) -> DataFrame:
+    """Distinct changes to an allowed status, of known orders or not."""
+    status = F.col("status")
+    return distinct_changes(t).where(status.isNotNull() & status.isin(*ALLOWED_STATUSES))
+
+
 def latest_valid_change(changes: DataFrame) -> DataFrame:
     """Per order, the status and time of its latest change, and the number of changes.
 
@@ -57,10 +63,8 @@ def apply_status_changes(t: ShopTables) -> DataFrame:
     changes sends one row per map task); changes of unknown orders find no
     order in the left join and drop out, as their classification says.
     """
-    status = F.col("status")
-    valid = distinct_changes(t).where(status.isNotNull() & status.isin(*ALLOWED_STATUSES))
-    latest = latest_valid_change(valid).select("order_id", F.col("status").alias("_new"),
-                                               F.col("changed_at").alias("status_changed_at"))
+    latest = latest_valid_change(valid_changes(t)).select("order_id", F.col("status").alias("_new"),
+                                                          F.col("changed_at").alias("status_changed_at"))
     orders = orders_by_id(t.orders.select("order_id", "customer_id", "order_date", "status"))
     return (orders.join(latest, "order_id", "left")
             .select("order_id", "customer_id", "order_date",

@@ -12,10 +12,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import approx, cohorts, customers, models, products, quality, revenue, rfm, sales, status
+from orderlens.operators import (approx, baskets, cohorts, customers, history, models, products, quality, revenue, rfm,
+                                 sales, status)
 from orderlens.plans import reports
 from orderlens.session import shared_path
-from orderlens.sources import loading, writers
+from orderlens.sources import loading, spellings, writers
 from orderlens.sources import schema as S
 from orderlens.sources.store import TableStore
 from orderlens.sources.tables import describe_tables, read_raw_table, read_shop_tables
@@ -53,6 +54,8 @@ category_top_products = on_tables(products.category_top_products)
 category_share = on_tables(products.category_share)
 sale_price_discount_by_product = on_tables(products.sale_price_discount_by_product)
 return_rate_by_product = on_tables(products.return_rate_by_product)
+products_bought_together = on_tables(baskets.products_bought_together)
+product_recommendations = on_tables(baskets.product_recommendations)
 
 status_breakdown = on_tables(customers.status_breakdown)
 status_breakdown_by_month = on_tables(customers.status_breakdown_by_month)
@@ -95,6 +98,8 @@ late_arrivals_by_month = on_tables(quality.late_arrivals_by_month)
 
 rejected_status_changes = on_tables(status.rejected_status_changes)
 current_status_breakdown = on_tables(status.current_status_breakdown)
+order_status_history = on_tables(history.order_status_history)
+revenue_restatement_by_month = on_tables(history.revenue_restatement_by_month)
 
 approx_monthly_active_customers = on_tables(approx.approx_monthly_active_customers)
 approx_buyers_by_state = on_tables(approx.approx_buyers_by_state)
@@ -142,6 +147,12 @@ def dedupe_raw_tables(spark: SparkSession, path: str, target: str | None = None)
     return writers.dedupe_raw_tables(_raw(spark, path, S.RAW_TABLES), _store(spark, "deduped-tables", target))
 
 
+def standardize_spellings(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Write the tables with one spelling per state, category and status; every stored value with its replacement."""
+    return spellings.standardize_spellings(_raw(spark, path, tuple(spellings.SPELLED_COLUMNS)),
+                                           _store(spark, "standard-spellings", target))
+
+
 def apply_status_changes(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Merge the status changes into the order table and set rejected changes aside; the orders as written."""
     return status.merge_status_changes(read_shop_tables(spark, path), _store(spark, "current-orders", target))

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from orderlens.operators import approx, cohorts, customers, models, products, quality, revenue, rfm, sales, status
+from orderlens.operators import (approx, baskets, cohorts, customers, history, models, products, quality, revenue, rfm,
+                                 sales, status)
 from orderlens.sources.tables import read_shop_tables
 
 ANALYSES = [
@@ -22,13 +23,14 @@ ANALYSES = [
     rfm.segment_counts, cohorts.cohort_retention, cohorts.cohort_revenue, cohorts.repeat_rate_by_cohort,
     quality.check_foreign_keys, quality.duplicate_key_report, quality.orphan_order_lines,
     quality.late_arrivals_by_month, status.apply_status_changes, approx.approx_buyers_by_state,
-    approx.approx_spend_quantiles, models.monthly_revenue_forecast,
+    approx.approx_spend_quantiles, models.monthly_revenue_forecast, baskets.products_bought_together,
+    baskets.product_recommendations, history.order_status_history, history.revenue_restatement_by_month,
 ]
 
 # Reports with one row per customer (or finer) must never funnel rows through one partition.
 CUSTOMER_GRAIN = [customers.customer_lifetime_spend, customers.top_customers_by_state, rfm.rfm_segments,
                   rfm.rfm_scores_by_customer, cohorts.cohort_retention, customers.orders_per_customer,
-                  customers.customer_order_gaps]
+                  customers.customer_order_gaps, history.order_status_history]
 
 
 @pytest.fixture(scope="module")
