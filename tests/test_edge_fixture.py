@@ -6,7 +6,7 @@ import pytest
 
 import edge_fixture as fx
 from orderlens.functions.expressions import pct, rounded_ratio
-from orderlens.operators import cohorts, customers, products, quality, revenue, rfm
+from orderlens.operators import approx, cohorts, customers, products, quality, revenue, rfm
 from orderlens.operators.rfm import SEGMENTS, rfm_segment
 
 
@@ -50,6 +50,10 @@ def test_top_customers_keep_rank_ties(shop):
         ("North", "Cy Roy", 50.0, 3), ("South", "Di Fox", 45.5, 1)])
 
 
+def test_buyers_by_state(shop):
+    assert sorted(rows(approx.approx_buyers_by_state(shop))) == [("North", 4.0), ("South", 1.0)]
+
+
 def test_first_order_profile(shop):
     got = sorted(rows(customers.customer_first_order_profile(shop).drop("customer_name", "state", "signup_date")))
     assert got == [

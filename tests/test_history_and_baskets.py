@@ -9,7 +9,7 @@ import pytest
 
 import edge_fixture as fx
 from compare import assert_same_rows, collect_duck, collect_spark, data_dir, duck_views
-from orderlens.operators import baskets, history
+from orderlens.operators import baskets, history, sales
 from orderlens.sources import schema as S
 from orderlens.sources import spellings
 from orderlens.sources.store import TableStore
@@ -76,7 +76,7 @@ def test_recommendations_follow_what_sells_together(spark):
 def test_recommendations_are_new_to_the_buyer(spark):
     shop = read_shop_tables(spark, data_dir("sf0.001"))
     listed = baskets.product_recommendations(shop, n=3)
-    bought = baskets.completed_lines(shop).select("customer_id", "product_id").distinct()
+    bought = sales.completed_lines(shop).select("customer_id", "product_id").distinct()
     assert listed.count() > 0 and listed.join(bought, ["customer_id", "product_id"]).count() == 0
     assert listed.groupBy("customer_id", "rank").count().where("count > 1 or rank > 3").count() == 0
 

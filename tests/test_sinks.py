@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+import pyarrow.parquet as pq
+
 import edge_fixture as fx
 from orderlens.operators import cohorts, customers, revenue, status
 from orderlens.plans import reports
@@ -30,7 +33,7 @@ def test_write_shop_tables_twice_equals_once(spark, scratch):
 
 def test_clustered_layout(spark, scratch):
     undated = fx.ORDERS + [(120, 1, None, "completed", fx._ts("2024-03-01"))]
-    shop = fx.build(spark, orders=undated)
+    shop = fx.build(spark, orders=undated, lines=fx.LINES[::-1])
     store = TableStore(spark, scratch)
     per_month = counts(writers.write_clustered_tables(shop, store, partitions=3))
     assert per_month == {"2024-01": 3, "2024-02": 2, "2024-03": 1, "2024-04": 1, "2024-05": 2, "2024-06": 1, None: 1}
@@ -38,6 +41,9 @@ def test_clustered_layout(spark, scratch):
     assert "order_month=2024-01" in folders and "order_month=__HIVE_DEFAULT_PARTITION__" in folders
     lines = store.read(S.ORDER_LINES)
     assert lines.count() == len(fx.LINES)
+    files = [pq.read_table(path)["order_id"].to_pylist() for path in glob.glob(f"{store.current_path(S.ORDER_LINES)}/*.parquet")]
+    files = sorted(ids for ids in files if ids)
+    assert len(files) > 1 and sum(files, []) == sorted(line[1] for line in fx.LINES)
 
 
 def test_load_quarantines_every_rejected_row(spark, scratch):
