@@ -28,9 +28,7 @@ def _norm(value):
     if value is None:
         return None
     if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return value
+        return "not a number" if math.isnan(value) else value
     if isinstance(value, decimal.Decimal):
         return format(value, "f")
     if isinstance(value, dt.datetime):
@@ -59,7 +57,7 @@ def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
         a = sorted(a, key=_key)
         b = sorted(b, key=_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if x != y or [*map(type, x)] != [*map(type, y)]]
     assert not diffs, f"{len(diffs)} rows differ, e.g. {diffs[:3]}"
 
 
