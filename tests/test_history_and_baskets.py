@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import math
+import random
 import unicodedata
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -73,6 +77,35 @@ def test_recommendations_follow_what_sells_together(spark):
     assert {r.customer_id for r in got} == {2, 3, 4, 5}, "buyer 1 has bought everything that sells"
 
 
+@pytest.mark.parametrize("broadcast_pairs", [baskets.BROADCAST_PAIRS, 0])
+def test_recommendations_sum_over_all_that_sells_together(spark, monkeypatch, broadcast_pairs):
+    # A made-up shop: 60 products in random baskets, 40 that sell alone, and buyer 1, who has only the best of those.
+    monkeypatch.setattr(baskets, "BROADCAST_PAIRS", broadcast_pairs)
+    draw = random.Random(4)
+    held = {order: (draw.randrange(2, 30), draw.sample(range(60), 8)) for order in range(150)}
+    held |= {1000 + i: (1, [60 + i % 30]) for i in range(900)} | {2000 + i: (30, [90 + i]) for i in range(10)}
+    shop = fx.build(
+        spark, customers=[(i, "name", "city", "state", None) for i in range(1, 31)],
+        products=[(i, "name", "category", 1.0) for i in range(100)],
+        orders=[(o, buyer, fx.D("2024-01-01"), "completed", at("2024-01-01T00:00")) for o, (buyer, _) in held.items()],
+        lines=[(o * 10 + i, o, p, 1, 1.0) for o, (_, items) in held.items() for i, p in enumerate(items)])
+    orders = Counter(p for _, items in held.values() for p in items)
+    together = Counter(pair for _, items in held.values() for pair in itertools.permutations(items, 2))
+    bought = defaultdict(set)
+    for buyer, items in held.values():
+        bought[buyer].update(items)
+    found = defaultdict(dict)
+    for r in baskets.product_recommendations(shop).collect():
+        found[r.customer_id][r["rank"]] = (r.product_id, r.score)
+    assert found.keys() == bought.keys()
+    for buyer, own in bought.items():
+        score = {p: sum(together[p, q] / math.sqrt(orders[p] * orders[q]) for q in own) for p in orders.keys() - own}
+        best = sorted(score.values(), reverse=True)[:5]
+        assert [found[buyer][rank][1] for rank in range(1, 6)] == pytest.approx(best)
+        assert [score[found[buyer][rank][0]] for rank in range(1, 6)] == pytest.approx(best)
+    assert [found[1][rank][0] for rank in range(1, 6)] == sorted(range(60), key=lambda p: (-orders[p], p))[:5]
+
+
 def test_recommendations_are_new_to_the_buyer(spark):
     shop = read_shop_tables(spark, data_dir("sf0.001"))
     listed = baskets.product_recommendations(shop, n=3)
