@@ -42,8 +42,19 @@ def link_similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5,
     nothing. Repeated rows are linked copies. A row without ``doc_id`` may connect
     others; its component is null if no member has an id. Other columns pass through.
     """
-    parts = tables.shuffle_partitions(docs)
     docs, _ = tables.with_result_columns(docs, "n_shingles long, component_id long")
+    return _grouped(docs, percent, shingle, limit).select(
+        *docs.columns, F.coalesce("_shingles", F.lit(0)).alias("n_shingles"),
+        F.when(F.col("_shingles").isNull(), F.col("doc_id")).otherwise(F.col("_component")).alias("component_id"))
+
+
+def _grouped(docs: DataFrame, percent: int, shingle: int = 5, limit: int = 2048) -> DataFrame:
+    """``docs`` with ``_row``, a hash of id and text, and what is known of each row's group.
+
+    ``_root`` names the group and ``_chosen`` is the ``_row`` of its smallest
+    ``doc_id``. Rows without words have no group: all but ``_row`` is null.
+    """
+    parts = tables.shuffle_partitions(docs)
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     texts = keyed.select("_row", "text")
     sketches = tables.materialize(
@@ -65,19 +76,24 @@ def link_similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5,
 
     placed = (sketches.filter("n_shingles > 0").select("_row", "doc_id", "n_shingles", "set_id")
               .join(linked, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
-    names = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    names = placed.groupBy("root").agg(
+        F.min("doc_id").alias("component"),
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("chosen"))
     found = placed.join(names, "root").groupBy("_row").agg(
-        F.first("n_shingles").alias("n_shingles"), F.first("component_id").alias("component_id"))
-    return (keyed.join(found, "_row", "left").select(
-        *docs.columns, F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
-        F.when(F.col("n_shingles").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+        F.first("n_shingles").alias("_shingles"), F.first("component").alias("_component"),
+        F.first("root").alias("_root"), F.first("chosen").alias("_chosen"))
+    return keyed.join(found, "_row", "left")
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group of similar ones, and all others; repeated rows go too."""
-    linked = link_similar_documents(docs, percent)
-    kept = linked.filter("component_id is null or doc_id = component_id")
-    return kept.select(*docs.columns).dropDuplicates(["doc_id"])
+    """The document with the smallest ``doc_id`` of each group of similar ones, and all others; repeated rows go too.
+
+    Ids may be missing or shared by different texts: only the texts decide which
+    documents form a group. A row without words goes only if it repeats another in all columns.
+    """
+    grouped = _grouped(docs, percent).filter("_root is null or _row = _chosen")
+    group = F.coalesce("_root", F.xxhash64(F.to_json(F.struct(*docs.columns))))
+    return grouped.withColumn("_group", group).dropDuplicates(["_group"]).select(*docs.columns)
 
 
 def _sketch_schema(docs: DataFrame) -> str:

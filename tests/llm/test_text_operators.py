@@ -88,6 +88,17 @@ def test_similar_documents_match_brute_force(spark, limit):
     assert expected == Counter((r.doc_id, r.n_shingles, r.component_id) for r in found.collect())
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    # Made-up texts: ids are missing, or one id stands on two different texts.
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, "one text", 1), (None, "another text", 1), (None, "a third text", 1), (None, "one text", 1),
+            (7, "first use of seven", 1), (7, "second use of seven", 1), (9, long, 1), (8, long + " end", 1), (None, long, 1),
+            (None, None, 1), (None, None, 2), (None, "", 1), (5, None, 1), (5, None, 1)]
+    kept = shingle_links.keep_one_of_each_group(spark.createDataFrame(rows, DOCS).repartition(3))
+    gone = [(None, "one text", 1), (9, long, 1), (None, long, 1), (5, None, 1)]
+    assert Counter(tuple(r) for r in kept.collect()) == Counter(rows) - Counter(gone)
+
+
 def test_packing_is_an_exact_round_trip(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
