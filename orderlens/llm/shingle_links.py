@@ -1,11 +1,12 @@
 """Similarity join of documents on word shingles, with an R-tree over count vectors.
 
 1. Each text becomes a sketch: the number of its distinct shingles, a fingerprint
-   of their set, a count vector and some min-wise keys. Texts with equal sets
-   are one class from here on.
-2. The keys deal the classes to tasks: two sets that are similar enough share one
-   of them, with a chance of failure below one in ten million. In a task,
-   :mod:`count_tree` finds the pairs whose counts allow the needed overlap.
+   of their set, a count vector and some keys. Texts with equal sets are one
+   class from here on.
+2. The keys deal the classes to tasks. They are the first shingles of the set in
+   one order that holds for all sets, so many that two sets without a common key
+   cannot be similar enough: no pair is missed. In a task, :mod:`count_tree`
+   finds the pairs whose counts allow the needed overlap.
 3. Such pairs form small families. Their texts are read again, and exact
    intersections decide.
 
@@ -28,7 +29,7 @@ from orderlens.llm.links import component_labels, connected_components, in_cells
 from orderlens.llm.word_hashing import SPACED_LOWER, Windows, Words, mix, text_slices
 
 GROUPS = 64
-KEYS, MINIMA = 24, 3  # two sets at a similarity of 0.8 share no key once in 3e7 cases
+PROBED, COMMON = 4096, 8  # a shingle in so many of the probed texts is a key only if the rarer ones do not suffice
 _MOST = np.iinfo(np.uint16).max
 
 
@@ -57,16 +58,18 @@ def _grouped(docs: DataFrame, percent: int, shingle: int = 5, limit: int = 2048)
     parts = tables.shuffle_partitions(docs)
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     texts = keyed.select("_row", "text")
+    common = _common_shingles(docs, shingle)
     sketches = tables.materialize(
-        keyed.select("_row", "doc_id", "text").mapInArrow(_sketching(shingle), _sketch_schema(docs)), "sketches")
+        keyed.select("_row", "doc_id", "text").mapInArrow(
+            _sketching(percent, shingle, common), _sketch_schema(docs)), "sketches")
     classes = tables.materialize(
         sketches.filter("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("_row", "n_shingles", "counts", "keys")).alias("s"))
         .select("set_id", "s.*"), "classes")
 
     keys = classes.select("set_id", F.explode("keys").alias("key"))
-    met = in_cells(keys, "key", "set_id", limit, parts).select("set_id", "cell", "part")
+    met = in_cells(keys, "key", "set_id", limit, parts).select("set_id", "key", "cell", "part")
     met = met.join(classes.select("set_id", "n_shingles", "counts"), "set_id")
-    likely = met.groupBy("part").applyInArrow(tables.grouped(_bounding(percent)), "a long, b long")
+    likely = met.groupBy("part").applyInArrow(tables.grouped(_bounding(percent, common)), "a long, b long")
     families = connected_components(likely).withColumnsRenamed({"node": "set_id", "component": "family"})
 
     compared = in_cells(families, "family", "set_id", limit, parts).select("set_id", "cell", "part")
@@ -115,29 +118,61 @@ def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]
     return (np.concatenate(sets) if sets else hashes), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def _sketching(shingle: int):
-    factors = mix(np.arange(1, KEYS * MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
+def _common_shingles(docs: DataFrame, shingle: int) -> np.ndarray:
+    """Shingles that many of the first texts share, ordered.
 
+    They come last in the order of the keys, which keeps the groups of sets with
+    a common key small. Which ones are found here has no effect on the result.
+    """
+    probed = docs.select(F.substring("text", 1, 10_000)).take(PROBED)
+    items, _ = shingle_sets(pa.array([row[0] for row in probed], pa.string()), shingle)
+    found, counts = np.unique(items, return_counts=True)
+    return found[counts >= COMMON]
+
+
+def _among(items: np.ndarray, common: np.ndarray) -> np.ndarray:
+    if not len(common):
+        return np.zeros(len(items), bool)
+    return common[np.minimum(np.searchsorted(common, items), len(common) - 1)] == items
+
+
+def _groups(items: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The group in which each shingle is counted; it never falls along the order of the keys."""
+    return np.where(_among(items, common), GROUPS - 1, (items >> np.uint64(58)).astype(np.int64))
+
+
+def key_shingles(items: np.ndarray, bounds: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of each set, and the bounds of the sets in them.
+
+    Two sets that are similar enough share at least ``percent`` hundredths of
+    either one. The first shared shingle then has at least that many of each
+    set from it on, so it is among the keys of both.
+    """
+    sizes = np.diff(bounds)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    ordered = items[np.argsort(2 * row + _among(items, common), kind="stable")]
+    needed = np.maximum(-(-percent * sizes // 100), 1)
+    keys = np.where(sizes > 0, sizes - needed + 1, 0)
+    place = np.arange(len(items)) - bounds[:-1][row]
+    return ordered[place < keys[row]], np.concatenate([[0], np.cumsum(keys)])
+
+
+def _sketching(percent: int, shingle: int, common: np.ndarray):
     def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
         items, bounds = shingle_sets(batch.column(2), shingle)
         sizes = np.diff(bounds)
         row = np.repeat(np.arange(len(sizes)), sizes)
-        counts = np.bincount(row * GROUPS + (items >> np.uint64(58)).astype(np.int64), minlength=len(sizes) * GROUPS)
+        counts = np.bincount(row * GROUPS + _groups(items, common), minlength=len(sizes) * GROUPS)
         some = np.flatnonzero(sizes)
-        set_ids, keys = np.zeros(len(sizes), np.uint64), np.zeros((len(sizes), KEYS), np.uint64)
+        set_ids = np.zeros(len(sizes), np.uint64)
         if len(some):
-            at = bounds[:-1][some]
-            set_ids[some] = mix(np.add.reduceat(mix(items + np.uint64(1)), at) + sizes[some].astype(np.uint64))
-            for number, factor in enumerate(factors):
-                least = np.minimum.reduceat(items * factor, at)
-                key = number // MINIMA
-                keys[some, key] = mix(keys[some, key] + least + np.uint64(number + 1))
-        every = np.arange(len(sizes) + 1)
+            set_ids[some] = mix(np.add.reduceat(mix(items + np.uint64(1)), bounds[:-1][some]) + sizes[some].astype(np.uint64))
+        keys, key_bounds = key_shingles(items, bounds, percent, common)
         # Counts beyond the type's range stay at its end, which only _bounding has to know.
         return pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(sizes), pa.array(set_ids.view(np.int64)),
-             tables.packed(np.minimum(counts, _MOST).astype(np.uint16), every * GROUPS),
-             pa.ListArray.from_arrays(pa.array(every * KEYS, pa.int32()), pa.array(keys.view(np.int64).ravel()))],
+             tables.packed(np.minimum(counts, _MOST).astype(np.uint16), np.arange(len(sizes) + 1) * GROUPS),
+             pa.ListArray.from_arrays(pa.array(key_bounds, pa.int32()), pa.array(keys.view(np.int64)))],
             names=["_row", "doc_id", "n_shingles", "set_id", "counts", "keys"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,14 +182,20 @@ def _sketching(shingle: int):
     return run
 
 
-def _bounding(percent: int):
-    """Links between sets whose count vectors allow enough overlap."""
+def _bounding(percent: int, common: np.ndarray):
+    """Links between sets whose count vectors allow enough overlap.
+
+    Similar sets also meet at the first shingle that they share, so there the
+    groups before that of the key count for nothing.
+    """
     def run(part: int, met: pa.Table) -> pa.Table:
         met = met.sort_by([("cell", "ascending"), ("set_id", "ascending")])
         counts = tables.unpacked(met["counts"], np.uint16)[0].reshape(-1, GROUPS)
         if (counts == _MOST).any():  # unknown counts could be as large as the whole set
             counts = counts.astype(np.int64)
             counts[counts == _MOST] = met["n_shingles"].to_numpy().max()
+        keys = met["key"].to_numpy().view(np.uint64)
+        counts = np.where(np.arange(GROUPS) >= _groups(keys, common)[:, None], counts, 0)
         pairs = surviving_pairs(counts, met["n_shingles"].to_numpy(), segments(met["cell"].to_numpy()), percent)
         return _joined_links(met["set_id"].to_numpy(), pairs)
     return run

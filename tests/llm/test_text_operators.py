@@ -88,6 +88,19 @@ def test_similar_documents_match_brute_force(spark, limit):
     assert expected == Counter((r.doc_id, r.n_shingles, r.component_id) for r in found.collect())
 
 
+@pytest.mark.parametrize("percent", [50, 80])
+def test_no_borderline_pair_is_missed(spark, percent):
+    # Made-up texts: 1,000 pairs exactly at the limit, of words that no other pair has.
+    own = 10 if percent == 50 else 4
+    shared = 20 if percent == 50 else 32
+    rows = []
+    for pair in range(1000):
+        words = [f"p{pair}w{i}" for i in range(shared + 2 * own)]
+        rows += [(2 * pair, " ".join(words[:shared + own]), 1), (2 * pair + 1, " ".join(words[:shared] + words[shared + own:]), 1)]
+    found = shingle_links.link_similar_documents(spark.createDataFrame(rows, DOCS).repartition(3), percent, shingle=1)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(2000)}
+
+
 def test_one_of_each_group_stays_whatever_the_ids(spark):
     # Made-up texts: ids are missing, or one id stands on two different texts.
     long = " ".join(f"w{i}" for i in range(60))
