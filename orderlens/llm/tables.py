@@ -88,14 +88,14 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to the shared scratch folder and read it back.
+def materialize(df: DataFrame, name: str, *folders: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared scratch folder, in ``folders`` by these columns, and read it back.
 
     This cuts the lineage and survives the loss of any executor. The folder is
     new for each call and stays for the cluster's retention of checkpoints.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _CHUNK = 1 << 18
 _MASK = (1 << 64) - 1
@@ -58,6 +59,7 @@ class Alphabet:
         if fold_case:
             folded[ord("A"):ord("Z") + 1] += np.uint64(32)
             self.is_word[ord("A"):ord("Z") + 1] = self.is_word[ord("a")]
+        self.folded = np.where(self.is_word, folded, ord(" ")).astype(np.uint8)
         self.values = mix(folded + np.uint64(1))
         self.values[~self.is_word] = 0
 
@@ -101,7 +103,7 @@ class Words:
 
     def __init__(self, texts: pa.Array, alphabet: Alphabet):
         data, offsets = text_buffer(texts)
-        self.data, self.offsets = data, offsets
+        self.data, self.offsets, self.alphabet = data, offsets, alphabet
         begin, end = int(offsets[0]), int(offsets[-1])
         powers_up, powers_down = powers(BYTE_BASE, _CHUNK), powers(inverse(BYTE_BASE), _CHUNK)
         starts, sums, carried = [], [], None
@@ -138,6 +140,15 @@ class Words:
     def __len__(self) -> int:
         return len(self.hashes)
 
+    def spelled(self) -> pa.Array:
+        """The words themselves, in the case that the alphabet reads."""
+        # From one word's start to the next there are only its letters and separators, which read as blanks here.
+        begin, end = int(self.offsets[0]), int(self.offsets[-1])
+        bounds = np.append(self.starts, end) - begin
+        pieces = pa.Array.from_buffers(pa.string(), len(self.starts), [
+            None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(self.alphabet.folded[self.data[begin:end]])])
+        return pc.ascii_rtrim(pieces, " ")
+
     def word_row(self) -> np.ndarray:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
