@@ -57,10 +57,11 @@ class CountTree:
 
 
 def surviving_pairs(counts: np.ndarray, sizes: np.ndarray, bounds: np.ndarray, percent: int):
-    """Pairs of rows of one segment whose counts allow the needed overlap, in batches.
+    """Pairs of rows of one segment whose counts allow the needed overlap, in batches, as many as join all such rows.
 
     ``bounds`` are the bounds of the segments. Segments of one leaf are compared
-    together, larger ones through a tree each.
+    together. In a larger one, the first row is compared with all others; only if that
+    doesn't join them, a tree finds the other pairs.
     """
     lengths = np.diff(bounds)
     for length in range(2, LEAF + 1):
@@ -71,7 +72,12 @@ def surviving_pairs(counts: np.ndarray, sizes: np.ndarray, bounds: np.ndarray, p
             some = starts[low:low + step, None]
             yield _bounded(counts, sizes, (some + a).ravel(), (some + b).ravel(), percent)
     for segment in np.flatnonzero(lengths > LEAF):
-        tree = CountTree(counts, sizes, np.arange(bounds[segment], bounds[segment + 1]))
+        rows = np.arange(bounds[segment], bounds[segment + 1])
+        joined = _bounded(counts, sizes, np.repeat(rows[:1], len(rows) - 1), rows[1:], percent)
+        yield joined
+        if len(joined[0]) == len(rows) - 1:
+            continue
+        tree = CountTree(counts, sizes, rows)
         for a, b in tree.leaf_pairs(percent):
             yield _bounded(counts, sizes, np.repeat(a, len(b)), np.tile(b, len(a)), percent)
 

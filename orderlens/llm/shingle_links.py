@@ -7,11 +7,12 @@
    one order that holds for all sets, so many that two sets without a common key
    cannot be similar enough: no pair is missed. In a task, :mod:`count_tree`
    finds the pairs whose counts allow the needed overlap.
-3. Such pairs form small families. Their texts are read again, and exact
-   intersections decide.
+3. Such pairs form small families. Their texts are read again, once for each class,
+   and exact intersections decide.
 
 No step lists all pairs of a group: tasks return one link for each class, to the
-smallest class that it is connected with.
+smallest class that it is connected with. Families are cut into cells by the length of
+their texts, and a task holds one cell at a time.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ PROBED, COMMON = 4096, 8  # a shingle in so many of the probed texts is a key on
 _MOST = np.iinfo(np.uint16).max
 
 
+@tables.beside_other_columns("doc_id", "text")
 def link_similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, limit: int = 2048) -> DataFrame:
     """``docs`` with ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links.
 
@@ -67,14 +69,18 @@ def _grouped(docs: DataFrame, percent: int, shingle: int = 5, limit: int = 2048)
         .select("set_id", "s.*"), "classes")
 
     keys = classes.select("set_id", F.explode("keys").alias("key"))
-    met = in_cells(keys, "key", "set_id", limit, parts).select("set_id", "key", "cell", "part")
+    met = in_cells(keys, "key", "set_id", limit, parts).select("set_id", "key", "cell")
     met = met.join(classes.select("set_id", "n_shingles", "counts"), "set_id")
-    likely = met.groupBy("part").applyInArrow(tables.grouped(_bounding(percent, common)), "a long, b long")
+    likely = tables.by_cell(met, "cell", parts, _bounding(percent, common), "a long, b long")
     families = connected_components(likely).withColumnsRenamed({"node": "set_id", "component": "family"})
 
-    compared = in_cells(families, "family", "set_id", limit, parts).select("set_id", "cell", "part")
-    compared = compared.join(classes.select("set_id", "_row"), "set_id").join(texts, "_row")
-    links = compared.groupBy("part").applyInArrow(tables.grouped(_verification(percent, shingle)), "a long, b long")
+    # A text of usual length weighs 1.
+    families = families.join(classes.select("set_id", "_row", (1 + F.col("n_shingles") / 512).cast("long").alias("weight")), "set_id")
+    families = tables.materialize(families, "families")
+    chosen = families.join(texts, "_row").select("_row", "text").dropDuplicates(["_row"])
+    compared = in_cells(families, "family", "set_id", limit, parts, "weight").join(chosen, "_row")
+    links = tables.by_cell(compared.select("set_id", "cell", "weight", "text"), "cell", parts, _verification(percent, shingle),
+                           "a long, b long", most=limit, weight="weight")
     linked = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "root"})
 
     placed = (sketches.filter("n_shingles > 0").select("_row", "doc_id", "n_shingles", "set_id")
@@ -88,6 +94,7 @@ def _grouped(docs: DataFrame, percent: int, shingle: int = 5, limit: int = 2048)
     return keyed.join(found, "_row", "left")
 
 
+@tables.beside_other_columns("doc_id", "text")
 def keep_one_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The document with the smallest ``doc_id`` of each group of similar ones, and all others; repeated rows go too.
 
@@ -188,7 +195,7 @@ def _bounding(percent: int, common: np.ndarray):
     Similar sets also meet at the first shingle that they share, so there the
     groups before that of the key count for nothing.
     """
-    def run(part: int, met: pa.Table) -> pa.Table:
+    def run(met: pa.Table) -> pa.Table:
         met = met.sort_by([("cell", "ascending"), ("set_id", "ascending")])
         counts = tables.unpacked(met["counts"], np.uint16)[0].reshape(-1, GROUPS)
         if (counts == _MOST).any():  # unknown counts could be as large as the whole set
@@ -203,36 +210,46 @@ def _bounding(percent: int, common: np.ndarray):
 
 def _verification(percent: int, shingle: int):
     """Links between sets whose exact intersection is large enough."""
-    def run(part: int, compared: pa.Table) -> pa.Table:
-        compared = compared.sort_by("cell")
+    def run(compared: pa.Table) -> pa.Table:
         texts = tables.one_array(compared["text"])
         slices = [shingle_sets(texts.slice(first, end - first), shingle) for first, end in text_slices(texts)]
         items = np.concatenate([found for found, _ in slices])
-        row_bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(bounds) for _, bounds in slices]))])
+        bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(bounds) for _, bounds in slices]))])
         cells = segments(compared["cell"].to_numpy())
-        pairs = (_similar(items, row_bounds, low, high, percent) for low, high in zip(cells[:-1], cells[1:]))
+        pairs = (_similar(items[bounds[low]:bounds[high]], bounds[low:high + 1] - bounds[low], percent, low)
+                 for low, high in zip(cells[:-1], cells[1:]))
         return _joined_links(compared["set_id"].to_numpy(), pairs)
     return run
 
 
-def _similar(items: np.ndarray, bounds: np.ndarray, low: int, high: int, percent: int):
-    """Pairs of the rows low .. high - 1 that are similar enough, by counting their common items."""
-    sizes = np.diff(bounds[low:high + 1])
-    rows = np.repeat(np.arange(high - low), sizes)
-    _, which, counts = np.unique(items[bounds[low]:bounds[high]], return_inverse=True, return_counts=True)
-    shared = counts > 1
-    column = np.cumsum(shared) - 1
-    rows, column = rows[shared[which]], column[which[shared[which]]]
-    common = np.zeros((high - low, high - low), np.float32)
-    order = np.argsort(column, kind="stable")
-    rows, column = rows[order], column[order]
-    for start in range(0, int(shared.sum()), 2048):
-        first, end = np.searchsorted(column, [start, start + 2048])
-        held = np.zeros((high - low, 2048), np.float32)
-        held[rows[first:end], column[first:end] - start] = 1
-        common += held @ held.T
-    a, b = np.nonzero(np.triu((100 + percent) * common.astype(np.float64) >= percent * (sizes[:, None] + sizes), 1))
-    return low + a, low + b
+def _similar(items: np.ndarray, bounds: np.ndarray, percent: int, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the same sets as all pairs of similar ones do; sets are numbered from ``first``.
+
+    A set is compared with all others by walking through the holders of its items.
+    Two sets that are joined already need no comparison, so once a set has found its
+    many near copies, only those outside the largest group are left to look at.
+    """
+    rows = len(bounds) - 1
+    sizes = np.diff(bounds)
+    _, item, held = np.unique(items, return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(rows), sizes)[np.argsort(item, kind="stable")]
+    ends = np.cumsum(held)
+    cost = np.add.reduceat(held[item], bounds[:-1])  # sets are never empty here
+    every, labels = np.arange(rows), np.arange(rows)
+    waiting = cost > sizes  # the others share nothing
+    looked = np.flatnonzero(waiting)[:1]
+    while len(looked):
+        waiting[looked] = False
+        own = np.concatenate([item[bounds[row]:bounds[row + 1]] for row in looked])
+        lengths = held[own]
+        walk = np.arange(lengths.sum()) + np.repeat(ends[own] - np.cumsum(lengths), lengths)
+        asking = np.repeat(np.repeat(np.arange(len(looked)), sizes[looked]), lengths)
+        common = np.bincount(asking * rows + holders[walk], minlength=len(looked) * rows).reshape(-1, rows)
+        a, b = np.nonzero((100 + percent) * common >= percent * (sizes[looked][:, None] + sizes))
+        labels = component_labels(rows, np.concatenate([every, looked[a]]), np.concatenate([labels, b]))
+        looked = np.flatnonzero(waiting & (labels != np.bincount(labels).argmax()))
+        looked = looked[:max(1, np.searchsorted(np.cumsum(cost[looked]), 1_000_000))][:1 + 2_000_000 // rows]
+    return first + every, first + labels
 
 
 def _joined_links(set_ids: np.ndarray, pairs) -> pa.Table:
