@@ -51,18 +51,23 @@ def component_labels(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         labels = after
 
 
-def in_cells(members: DataFrame, group: str, member: str, limit: int, parts: int, weight: str = "1") -> DataFrame:
+def in_cells(members: DataFrame, group: str, member: str, limit: int, parts: int, weight: str = "1",
+             once: bool = False) -> DataFrame:
     """The groups of two or more ``members``, in cells such that any two rows of a group share one.
 
     A group of up to ``limit`` rows is one cell. A larger one is cut into blocks
     and has a cell for each two blocks, so a cell never holds more than about
     ``2 * limit`` rows, or of the sum of ``weight``. Adds ``block``, ``across`` (the cell compares two
-    blocks), ``cell`` and ``part``, by which cells are dealt to tasks.
+    blocks), ``cell`` and ``part``, by which cells are dealt to tasks. With ``once``,
+    only the smallest of the groups that have the same members is kept.
     """
     checkpoint_root(members.sparkSession)
     # A checkpoint lets the join below split the rows of one very large group over several tasks.
-    sizes = members.groupBy(group).agg(F.count("*").alias("_count"), F.sum(F.expr(weight)).alias("_weight")).filter("_count > 1").select(
-        group, F.ceil(F.least("_weight", limit * F.col("_count")) / limit).cast("int").alias("_blocks")).checkpoint()
+    same = [F.bit_xor(F.xxhash64(member, F.lit(seed))).alias(f"_same_{seed}") for seed in range(2 if once else 0)]
+    sizes = members.groupBy(group).agg(F.count("*").alias("_count"), F.sum(F.expr(weight)).alias("_weight"), *same).filter("_count > 1")
+    if once:
+        sizes = sizes.groupBy("_count", "_weight", "_same_0", "_same_1").agg(F.min(group).alias(group))
+    sizes = sizes.select(group, F.ceil(F.least("_weight", limit * F.col("_count")) / limit).cast("int").alias("_blocks")).checkpoint()
     cut = members.join(sizes, group)
     cut = cut.withColumn("block", F.pmod(F.xxhash64(member, F.lit(7)), F.col("_blocks")).cast("int"))
     cut = cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))

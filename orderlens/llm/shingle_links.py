@@ -29,7 +29,8 @@ from orderlens.llm.count_tree import surviving_pairs
 from orderlens.llm.links import component_labels, connected_components, in_cells, segments
 from orderlens.llm.word_hashing import SPACED_LOWER, Windows, Words, mix, text_slices
 
-GROUPS = 64
+GROUPS = 256
+_COMMON_KEY = 1 << 62
 PROBED, COMMON = 4096, 8  # a shingle in so many of the probed texts is a key only if the rarer ones do not suffice
 _MOST = np.iinfo(np.uint16).max
 
@@ -69,9 +70,9 @@ def _grouped(docs: DataFrame, percent: int, shingle: int = 5, limit: int = 2048)
         .select("set_id", "s.*"), "classes")
 
     keys = classes.select("set_id", F.explode("keys").alias("key"))
-    met = in_cells(keys, "key", "set_id", limit, parts).select("set_id", "key", "cell")
+    met = in_cells(keys, "key", "set_id", limit, parts, once=True).select("set_id", "key", "cell")
     met = met.join(classes.select("set_id", "n_shingles", "counts"), "set_id")
-    likely = tables.by_cell(met, "cell", parts, _bounding(percent, common), "a long, b long")
+    likely = tables.by_cell(met, "cell", parts, _bounding(percent), "a long, b long")
     families = connected_components(likely).withColumnsRenamed({"node": "set_id", "component": "family"})
 
     # A text of usual length weighs 1.
@@ -145,7 +146,7 @@ def _among(items: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 def _groups(items: np.ndarray, common: np.ndarray) -> np.ndarray:
     """The group in which each shingle is counted; it never falls along the order of the keys."""
-    return np.where(_among(items, common), GROUPS - 1, (items >> np.uint64(58)).astype(np.int64))
+    return np.where(_among(items, common), GROUPS - 1, (items >> np.uint64(56)).astype(np.int64))
 
 
 def key_shingles(items: np.ndarray, bounds: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,11 +154,13 @@ def key_shingles(items: np.ndarray, bounds: np.ndarray, percent: int, common: np
 
     Two sets that are similar enough share at least ``percent`` hundredths of
     either one. The first shared shingle then has at least that many of each
-    set from it on, so it is among the keys of both.
+    set from it on, so it is among the keys of both. A key is a number that grows
+    along the order, so of several keys with the same sets the smallest suffices.
     """
     sizes = np.diff(bounds)
     row = np.repeat(np.arange(len(sizes)), sizes)
-    ordered = items[np.argsort(2 * row + _among(items, common), kind="stable")]
+    late = _among(items, common)
+    ordered = ((items >> np.uint64(2)).astype(np.int64) + _COMMON_KEY * late)[np.argsort(2 * row + late, kind="stable")]
     needed = np.maximum(-(-percent * sizes // 100), 1)
     keys = np.where(sizes > 0, sizes - needed + 1, 0)
     place = np.arange(len(items)) - bounds[:-1][row]
@@ -179,7 +182,7 @@ def _sketching(percent: int, shingle: int, common: np.ndarray):
         return pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(sizes), pa.array(set_ids.view(np.int64)),
              tables.packed(np.minimum(counts, _MOST).astype(np.uint16), np.arange(len(sizes) + 1) * GROUPS),
-             pa.ListArray.from_arrays(pa.array(key_bounds, pa.int32()), pa.array(keys.view(np.int64)))],
+             pa.ListArray.from_arrays(pa.array(key_bounds, pa.int32()), pa.array(keys))],
             names=["_row", "doc_id", "n_shingles", "set_id", "counts", "keys"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +192,7 @@ def _sketching(percent: int, shingle: int, common: np.ndarray):
     return run
 
 
-def _bounding(percent: int, common: np.ndarray):
+def _bounding(percent: int):
     """Links between sets whose count vectors allow enough overlap.
 
     Similar sets also meet at the first shingle that they share, so there the
@@ -201,8 +204,9 @@ def _bounding(percent: int, common: np.ndarray):
         if (counts == _MOST).any():  # unknown counts could be as large as the whole set
             counts = counts.astype(np.int64)
             counts[counts == _MOST] = met["n_shingles"].to_numpy().max()
-        keys = met["key"].to_numpy().view(np.uint64)
-        counts = np.where(np.arange(GROUPS) >= _groups(keys, common)[:, None], counts, 0)
+        keys = met["key"].to_numpy()
+        first = np.where(keys >= _COMMON_KEY, GROUPS - 1, keys >> 54)
+        counts = np.where(np.arange(GROUPS) >= first[:, None], counts, 0)
         pairs = surviving_pairs(counts, met["n_shingles"].to_numpy(), segments(met["cell"].to_numpy()), percent)
         return _joined_links(met["set_id"].to_numpy(), pairs)
     return run

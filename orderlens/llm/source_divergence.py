@@ -1,10 +1,9 @@
 """How far the word use of each source departs from the other sources of its language.
 
-Spark's CountVectorizer turns documents into exact sparse term counts. Terms carry
-their language, so one model counts the documents of each language apart. The model
-keeps its vocabulary on the driver, so the more text there is, the more slices the
-terms are dealt to, with a model each. Texts are read and cut into terms once. Counts
-are summed by source without ever making a dense vector.
+Each document becomes an exact sparse vector of term counts. A task sums those vectors
+by language and source before anything is shuffled, so only one row for each term and
+source leaves it, whatever the number of documents. The vocabulary of a language stays
+a distributed table: it may have any size.
 
 Word shares are whole numbers of billionths, and two shares p and q diverge by
 floor((p - q)^2 / q). Comparing two sources over a whole vocabulary touches only
@@ -14,12 +13,9 @@ terms that one of them uses: for all others the divergence is the same number.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,14 +24,11 @@ from orderlens.llm.word_hashing import Alphabet, Words, text_slices
 
 #: Runs of ASCII letters and any non-ASCII characters, in lower case.
 LETTERS = Alphabet(bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]), fold_case=True)
-#: Ends the language in a term of the model; no term holds it.
-_MARK = "\x00"
 _SHARE = "1 + (cast(1000000000 as decimal(10, 0)) * (count + 1)) div (total + terms)"
 _DIVERGENCE = "(p - q) * (p - q) div q"
 
 
-def source_divergence(docs: DataFrame, min_documents: int = 3, top_terms: int = 200,
-                      slice_bytes: int = 8 << 30) -> DataFrame:
+def source_divergence(docs: DataFrame, min_documents: int = 3, top_terms: int = 200) -> DataFrame:
     """Ranked ``item`` rows with a ``value`` for each ``lang`` and ``source`` of ``docs``.
 
     Terms are runs of ASCII letters and non-ASCII characters, with A-Z as a-z. A
@@ -47,12 +40,11 @@ def source_divergence(docs: DataFrame, min_documents: int = 3, top_terms: int =
 
     A null text, language or source counts as empty. A source without terms is
     compared all the same; where a language keeps no term, all values are 0.
-    The terms are dealt to one slice for each ``slice_bytes`` of text.
     Repeated rows count each time. Other columns have no effect.
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     groups = docs.select("lang", "source").distinct()
-    counts = tables.materialize(_term_counts(docs, min_documents, slice_bytes), "term-counts")
+    counts = tables.materialize(_term_counts(docs, min_documents), "term-counts")
 
     kept = counts.groupBy("lang", "term").agg(F.sum("count").alias("count"))
     sizes = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("count").alias("total"))
@@ -72,49 +64,35 @@ def source_divergence(docs: DataFrame, min_documents: int = 3, top_terms: int =
     return pairs.unionByName(terms)
 
 
-def _term_counts(docs: DataFrame, min_documents: int, slice_bytes: int) -> DataFrame:
+def _term_counts(docs: DataFrame, min_documents: int) -> DataFrame:
     """``lang, source, term, count`` for the kept terms that each source uses."""
-    spark = docs.sparkSession
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = -(-size // slice_bytes) or 1
-    terms = tables.materialize(
-        docs.select("lang", "source", "text").mapInArrow(_marked_terms(slices), "slice int, source string, terms array<string>"),
-        "terms", "slice")
-    found = []
-    for number in range(slices):
-        own = terms.filter(F.col("slice") == number)
-        model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_documents), vocabSize=2 ** 31 - 1).fit(own)
-        names = [term.rpartition(_MARK) for term in model.vocabulary]
-        vocabulary = spark.createDataFrame(pa.table({
-            "place": pa.array(range(len(names)), pa.int32()), "lang": pa.array([lang for lang, _, _ in names], pa.string()),
-            "term": pa.array([term for _, _, term in names], pa.string())}))
-        vectors = model.transform(own).select("source", F.unwrap_udt("vector").alias("v"))
-        sums = (vectors.select("source", F.explode(F.arrays_zip("v.indices", "v.values")).alias("e"))
-                .groupBy("source", F.col("e.indices").alias("place")).agg(F.sum(F.col("e.values").cast("long")).alias("count")))
-        found.append(sums.join(vocabulary, "place").select("lang", "source", "term", "count"))
-    return reduce(DataFrame.unionByName, found)
-
-
-def _marked_terms(slices: int):
-    """The terms of each document behind their language, one row for each slice that the document has terms of."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, end in text_slices(batch.column("text")):
-                yield cut(batch.slice(first, end - first))
-
-    def cut(docs: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words(docs.column("text"), LETTERS)
-        document = words.word_row()
-        part = (words.hashes % np.uint64(slices)).astype(np.int64)
-        order = np.argsort(part * len(docs) + document, kind="stable")
-        document, part = document[order], part[order]
-        starts = np.flatnonzero(np.diff(part * len(docs) + document, prepend=-1))
-        terms = pc.binary_join_element_wise(docs.column("lang").take(pa.array(document)), words.spelled().take(pa.array(order)), _MARK)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(part[starts], pa.int32()), docs.column("source").take(pa.array(document[starts])),
-             pa.ListArray.from_arrays(pa.array(np.append(starts, len(terms)), pa.int32()), terms)],
-            names=["slice", "source", "terms"])
-    return run
+    summed = (docs.select("lang", "source", "text")
+              .mapInArrow(_summed_vectors, "lang string, source string, term string, count long, documents long")
+              .groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents")))
+    summed = tables.materialize(summed, "summed-vectors")
+    kept = summed.groupBy("lang", "term").agg(F.sum("documents").alias("n")).filter(F.col("n") >= min_documents)
+    return summed.join(kept, ["lang", "term"]).select("lang", "source", "term", "count")
+
+
+def _summed_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The count vectors of the documents of each language and source, summed over some megabytes of text."""
+    for batch in batches:
+        for first, end in text_slices(batch.column("text"), 32 << 20):
+            docs = batch.slice(first, end - first)
+            words = Words(docs.column("text"), LETTERS)
+            terms = words.spelled().dictionary_encode()
+            size = max(1, len(terms.dictionary))
+            cells, counts = np.unique(words.word_row() * size + terms.indices.to_numpy(), return_counts=True)
+            lang, source = (docs.column(c).dictionary_encode() for c in ("lang", "source"))
+            group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+            sums, cell, documents = np.unique(group[cells // size] * size + cells % size, return_inverse=True, return_counts=True)
+            total = np.zeros(len(sums), np.int64)
+            np.add.at(total, cell, counts)
+            group, term = sums // size, sums % size
+            yield pa.RecordBatch.from_arrays(
+                [lang.dictionary.take(pa.array(group // len(source.dictionary))), source.dictionary.take(pa.array(group % len(source.dictionary))),
+                 terms.dictionary.take(pa.array(term)), pa.array(total), pa.array(documents)],
+                names=["lang", "source", "term", "count", "documents"])
 
 
 def _pair_values(shares: DataFrame, groups: DataFrame) -> DataFrame:

@@ -49,8 +49,7 @@ def share(count: int, total: int, terms: int) -> int:
     return 1 + 10 ** 9 * (count + 1) // (total + terms)
 
 
-@pytest.mark.parametrize("slice_bytes", [1 << 30, 300])
-def test_source_divergence_matches_brute_force(spark, slice_bytes):
+def test_source_divergence_matches_brute_force(spark):
     draw = random.Random(3)
     rows = [(draw.choice(["en", "de", None]), draw.choice(["a", "b", "ß", None]),
              " ".join(draw.choice(["Ab", "ab", "b", "é9é", "x-y", "日本", "q" + draw.choice("abcdefgh")]) for _ in range(draw.randint(0, 9))))
@@ -76,7 +75,7 @@ def test_source_divergence_matches_brute_force(spark, slice_bytes):
                 ranked = sorted(values.items(), key=lambda item: (-item[1], item[0].encode()))[:limit]
                 expected |= {(lang, source, part, item, value, rank + 1) for rank, (item, value) in enumerate(ranked)}
     docs = spark.createDataFrame(rows, "lang string, source string, text string").repartition(3)
-    found = source_divergence.source_divergence(docs, top_terms=4, slice_bytes=slice_bytes).collect()
+    found = source_divergence.source_divergence(docs, top_terms=4).collect()
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
