@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import (approx, baskets, cohorts, customers, history, models, products, quality, revenue, rfm,
-                                 sales, status)
+                                 sales, status, trends)
 from orderlens.plans import reports
 from orderlens.session import shared_path
 from orderlens.sources import loading, spellings, writers
@@ -48,6 +48,10 @@ category_monthly_revenue = on_tables(revenue.category_monthly_revenue)
 state_monthly_revenue = on_tables(revenue.state_monthly_revenue)
 new_vs_returning_revenue = on_tables(revenue.new_vs_returning_revenue)
 
+price_change_since_last_sale = on_tables(trends.price_change_since_last_sale)
+buyers_in_last_28_days = on_tables(trends.buyers_in_last_days)
+revenue_cube = on_tables(trends.revenue_cube)
+
 top_products = on_tables(products.top_products)
 product_revenue_ranking = on_tables(products.product_revenue_ranking)
 category_top_products = on_tables(products.category_top_products)
