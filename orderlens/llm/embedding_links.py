@@ -1,15 +1,17 @@
 """Near-duplicate vectors by cross-polytope hashing with several probes.
 
 A vector is rotated by random signs and fast Hadamard transforms and hashed to
-its nearest signed axis. Two such hashes make a bucket, and each table has its own
-rotations. A vector lies in one bucket per table and looks into those where one of
-the two hashes takes its second-best axis. Vectors that meet are compared exactly.
-With the default six tables, two vectors at a cosine of 0.98 in 64 dimensions fail
-to meet about once in 100,000 cases; closer ones fail less often.
+its nearest signed axis. Two or more such hashes make a bucket, and each table has its
+own rotations. A vector lies in one bucket per table and looks into those where one
+of the hashes takes its second-best axis. Vectors that meet are compared exactly.
+
+The more vectors there are, the more hashes make a bucket, so buckets stay small. How
+many tables this takes is measured on random pairs whose cosine is just the threshold.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +23,8 @@ from orderlens.llm import tables
 from orderlens.llm.links import component_labels, connected_components, in_cells, segments
 from orderlens.llm.word_hashing import mix
 
-HASHES, CODES = 2, 3  # hashes of a bucket; buckets that a vector looks into, its own first
-
 
-def link_embeddings(vectors: DataFrame, threshold: float = 0.98, table_count: int = 6, seed: int = 17,
+def link_embeddings(vectors: DataFrame, threshold: float = 0.98, missed: float = 1e-5, seed: int = 17,
                     limit: int = 2048) -> DataFrame:
     """``n_links``, ``component_id`` and ``kept`` for each ``vec_id``.
 
@@ -33,23 +33,28 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.98, table_count: in
     ``threshold``. A vector that is null, zero or holds null or non-finite
     numbers links with nothing. The component is named by its smallest
     ``vec_id``, the one that is kept. Rows that repeat a ``vec_id`` count as one
-    vector and get the same result; a null id links with nothing.
+    vector and get the same result; a null id links with nothing. About ``missed``
+    of the pairs just at the threshold never meet, and fewer of the closer ones.
     """
     parts = tables.shuffle_partitions(vectors)
     sound = "vec_id is not null and label is not null and embedding is not null"
     values = F.transform("embedding", lambda x: x.cast("double"))
     distinct = vectors.filter(sound).select("vec_id", "label", "embedding").dropDuplicates(["vec_id"])
+    id_type = vectors.schema["vec_id"].dataType.simpleString()
+    rows, size = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    hashes = max(2, math.ceil(math.log(max(rows, 2), 2 * _padded(size or 1))))
+    table_count = needed_tables(size or 1, hashes, threshold, missed, seed)
     hashed = tables.materialize(
         distinct.select("vec_id", F.xxhash64("label").alias("label"), values.alias("embedding"))
-        .mapInArrow(_hashing(table_count, seed), "vec_id long, label long, vector binary, codes binary, keys array<long>"),
+        .mapInArrow(_hashing(table_count, seed, hashes), f"vec_id {id_type}, label long, vector binary, codes binary, keys array<long>"),
         "vectors")
     buckets = hashed.select("vec_id", "label", F.posexplode("keys").alias("place", "key"))
     buckets = buckets.select("vec_id", "place", F.xxhash64("label", "key").alias("bucket"))
     met = in_cells(buckets, "bucket", "vec_id", limit, parts).drop("bucket")
     met = met.join(hashed.select("vec_id", "vector", "codes"), "vec_id")
     links = tables.materialize(
-        met.groupBy("part").applyInArrow(tables.grouped(_comparison(threshold, table_count)),
-                                         "vec_id long, n_links long, root long"), "vector-links")
+        met.groupBy("part").applyInArrow(tables.grouped(_comparison(threshold, table_count, hashes + 1)),
+                                         f"vec_id {id_type}, n_links long, root {id_type}"), "vector-links")
     counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     found = counts.join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
@@ -73,29 +78,48 @@ def rotated(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def bucket_codes(vectors: np.ndarray, table_count: int, seed: int) -> np.ndarray:
-    """For each vector and table, its own bucket and those it looks into besides."""
-    size = 1 << max(1, (vectors.shape[1] - 1).bit_length())
+def _padded(size: int) -> int:
+    return 1 << max(1, (size - 1).bit_length())
+
+
+def needed_tables(size: int, hashes: int, threshold: float, missed: float, seed: int, pairs: int = 4000) -> int:
+    """How many tables leave only ``missed`` of the pairs with a cosine of ``threshold`` without a common bucket."""
+    if size < 2:
+        return 1
+    a, b = np.random.default_rng(seed).normal(size=(2, pairs, size))
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    b -= (a * b).sum(axis=1)[:, None] * a
+    b = threshold * a + math.sqrt(1 - threshold ** 2) * b / np.linalg.norm(b, axis=1)[:, None]
+    codes, others = (bucket_codes(vectors, 1, seed, hashes)[:, 0] for vectors in (a, b))
+    met = (codes[:, :1] == others).any(axis=1) | (others[:, :1] == codes).any(axis=1)
+    return max(1, math.ceil(math.log(missed) / math.log(max(1 - met.mean(), 1 / pairs))))
+
+
+def bucket_codes(vectors: np.ndarray, table_count: int, seed: int, hashes: int) -> np.ndarray:
+    """For each vector and table, its own bucket and those it looks into besides, one for each hash."""
+    size = _padded(vectors.shape[1])
     padded = np.zeros((len(vectors), size))
     padded[:, :vectors.shape[1]] = vectors
     random = np.random.default_rng([seed, size])
-    codes = np.empty((len(vectors), table_count, CODES), np.int64)
+    codes = np.empty((len(vectors), table_count, hashes + 1), np.int64)
     rows = np.arange(len(vectors))
     for table in range(table_count):
         best = []
-        for _ in range(HASHES):
+        for _ in range(hashes):
             turned = rotated(padded, random.choice([-1.0, 1.0], size=(3, size)))
             strength = np.abs(turned)
             first = strength.argmax(axis=1)
             strength[rows, first] = -1
             best.append([2 * axis + (turned[rows, axis] > 0) for axis in (first, strength.argmax(axis=1))])
-        (a, other_a), (b, other_b) = best
-        for place, (x, y) in enumerate(((a, b), (other_a, b), (a, other_b))):
-            codes[:, table, place] = ((table * 2 * size) + x) * 2 * size + y
+        for place in range(hashes + 1):
+            code = np.full(len(vectors), table, np.uint64)
+            for number, (axis, second) in enumerate(best, 1):
+                code = mix(code + (second if number == place else axis).astype(np.uint64) + np.uint64(1))
+            codes[:, table, place] = code.view(np.int64)
     return codes
 
 
-def _hashing(table_count: int, seed: int):
+def _hashing(table_count: int, seed: int, hashes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = batch.column(2)
@@ -110,32 +134,33 @@ def _hashing(table_count: int, seed: int):
                 if not len(rows):
                     continue
                 numbers /= np.sqrt((numbers * numbers).sum(axis=1))[:, None]
-                codes = bucket_codes(numbers, table_count, seed)
-                keys = mix(codes.astype(np.uint64) + (np.uint64(size) << np.uint64(44))).view(np.int64)
+                codes = bucket_codes(numbers, table_count, seed, hashes)
+                keys = mix(codes.view(np.uint64) + (np.uint64(size) << np.uint64(44))).view(np.int64)
                 bounds = np.arange(len(rows) + 1)
                 taken = batch.take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
                     [taken.column(0), taken.column(1), tables.packed(numbers.ravel(), bounds * size),
-                     tables.packed(codes.ravel(), bounds * table_count * CODES),
-                     pa.ListArray.from_arrays(pa.array(bounds * table_count * CODES, pa.int32()), pa.array(keys.ravel()))],
+                     tables.packed(codes.ravel(), bounds * codes[0].size),
+                     pa.ListArray.from_arrays(pa.array(bounds * codes[0].size, pa.int32()), pa.array(keys.ravel()))],
                     names=["vec_id", "label", "vector", "codes", "keys"])
     return run
 
 
-def _comparison(threshold: float, table_count: int):
+def _comparison(threshold: float, table_count: int, probes: int):
     def run(part: int, met: pa.Table) -> pa.Table:
         met = met.sort_by("cell")
         ids, place, block = (met[name].to_numpy() for name in ("vec_id", "place", "block"))
+        id_type = met.schema.field("vec_id").type
         across = met["across"].to_numpy()
         vectors, vector_bounds = tables.unpacked(met["vector"], np.float64)
-        codes = tables.unpacked(met["codes"], np.int64)[0].reshape(-1, table_count, CODES)
+        codes = tables.unpacked(met["codes"], np.int64)[0].reshape(-1, table_count, probes)
         found = []
         bounds = segments(met["cell"].to_numpy())
         for low, high in zip(bounds[:-1], bounds[1:]):
-            own = low + np.flatnonzero(place[low:high] % CODES == 0)
+            own = low + np.flatnonzero(place[low:high] % probes == 0)
             if high - low < 2 or not len(own):
                 continue
-            table = place[low] // CODES
+            table = place[low] // probes
             size = vector_bounds[low + 1] - vector_bounds[low]
             cell = vectors[vector_bounds[low]:vector_bounds[high]].reshape(-1, size)
             counts, labels = np.zeros(high - low, np.int64), np.arange(high - low)
@@ -143,7 +168,7 @@ def _comparison(threshold: float, table_count: int):
                 some = own[start:start + 256]
                 a, b = np.nonzero(cell[some - low] @ cell.T >= threshold)
                 a, b = some[a], b + low
-                once = (ids[a] != ids[b]) & ((place[b] % CODES > 0) | (a < b)) & (~across[a] | (block[a] != block[b]))
+                once = (ids[a] != ids[b]) & ((place[b] % probes > 0) | (a < b)) & (~across[a] | (block[a] != block[b]))
                 a, b = a[once], b[once]
                 first = _first_meeting(codes[a], codes[b], table)
                 np.add.at(counts, a[first] - low, 1)
@@ -152,8 +177,8 @@ def _comparison(threshold: float, table_count: int):
                                           np.concatenate([labels, b - low]))
             linked = np.flatnonzero((counts > 0) | (labels != np.arange(high - low)))
             found.append((ids[low + linked], counts[linked], ids[low + labels[linked]]))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
-        return pa.table(columns, names=["vec_id", "n_links", "root"])
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [[]] * 3
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (id_type, pa.int64(), id_type))], names=["vec_id", "n_links", "root"])
     return run
 
 

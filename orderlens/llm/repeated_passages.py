@@ -12,7 +12,9 @@ move eight bytes for every word. Instead:
 2. *Extension.* Only windows that hold a repeated anchor are hashed in full,
    and those hashes decide.
 
-Documents are dealt into groups once. A group asks about its hashes, a bucket
+Documents are written once with a random number that deals them into groups, as many
+as their text needs. So a group fits one task at any size of the corpus, and copies of a
+document spread over all groups. A group asks about its hashes, a bucket
 of the hash space answers which of them occur elsewhere. A group names a hash
 at most twice, so a passage held by a third of all documents costs a bucket
 two entries for each group, not one for each document.
@@ -34,7 +36,8 @@ COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14,
 _REQUEST = "bucket int, part int, hashes binary"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
+@tables.beside_other_columns("doc_id", "text")
+def remove_repeated_passages(docs: DataFrame, window: int = 35, part_bytes: int = 24 << 20) -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``.
 
     Words are separated by ASCII white space and compared unchanged. Windows
@@ -45,9 +48,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     Repeated rows are copies of each other. Other columns pass through.
     """
     period = max(p for p in COVERS if p == 1 or p <= window * 2 // 3)
-    parts = tables.shuffle_partitions(docs)
     docs, schema = tables.with_result_columns(docs, "n_words long, n_removed long, kept_text string")
-    placed = docs.withColumn("_part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
+    placed = tables.materialize(docs.withColumn("_part", F.xxhash64(F.monotonically_increasing_id())), "dealt-documents")
+    parts = -(-(placed.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes) or 1
+    placed = placed.withColumn("_part", F.pmod("_part", F.lit(parts)).cast("int"))
     placed = placed.repartition(parts, "_part")
     finder = _Finder(window, period, parts, schema)
     anchors = placed.groupBy("_part").applyInArrow(tables.grouped(finder.anchors), _REQUEST)

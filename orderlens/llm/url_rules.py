@@ -42,6 +42,7 @@ SITE_RULES = (HostRule("allow", "com"), HostRule("block", "example.com", "/en/")
 BLOCKED_HOSTS = ("*spam*", "*adult*", "*casino*", "*malware*")
 
 
+@tables.beside_other_columns("page_id", "url")
 def filter_urls(pages: DataFrame, rules: tuple[HostRule, ...] = SITE_RULES,
                 blocked_hosts: tuple[str, ...] = BLOCKED_HOSTS) -> DataFrame:
     """``pages`` with ``host``, ``path``, the deciding ``rule`` and the ``verdict`` (allow or block).
