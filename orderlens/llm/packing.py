@@ -65,7 +65,10 @@ def word_tokenizer(definition: str) -> WordTokenizer:
 
 
 class WordTokenizer(dict):
-    """A tokenizer whose tokens never span white space: a store of words and their ids, filled as words appear.
+    """A store of words and their ids, filled as words appear.
+
+    This serves tokenizers whose tokens ignore case and never span white space. A
+    text with all such cases tells whether that holds; if not, texts are coded whole.
 
     Letters and the marks that follow them are coded apart, as the tokenizer
     does, so a word is coded once for all its punctuation and in either case.
@@ -74,15 +77,23 @@ class WordTokenizer(dict):
     """
 
     marks = ".,;:!?#$%&*|"
+    probe = "It's A Probe: two  words,\tABC abc! \n\nÉcole, école (x-y) 12 "
 
     def __init__(self, definition: str, limit: int = 400_000):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.limit = limit
+        self.by_word = True
+        self.by_word = self.encode(self.probe.encode()) == self.coded(self.probe)
+
+    def coded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
+        if not self.by_word:
+            return self.coded(text.decode())
         if len(self) > self.limit:
             self.clear()
         words = (text if b"<|" in text else text.lower()).split()  # special tokens are case-sensitive
@@ -98,9 +109,10 @@ class WordTokenizer(dict):
                 size = len(letters.encode())
                 self[word] = ids = self[word[:size]] + self[word[size:]]
                 return ids
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self[word] = coded = np.array(ids, "<u4").tobytes()
-        return coded
+            self[word] = ids = self.coded(text)
+            return ids
+        self[word] = ids = np.array(ids, "<u4").tobytes()
+        return ids
 
 
 class Packer:

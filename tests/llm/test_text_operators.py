@@ -133,6 +133,17 @@ def test_packing_is_an_exact_round_trip(spark):
         assert end <= 4096 and end & (end - 1) == 0  # full or a smaller power of two: nothing to pad
 
 
+def test_packing_with_a_tokenizer_that_keeps_case_and_spaces(spark):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["Two  Words, and\n\nmore", "", "ÉCOLE école"]
+    pieces = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    for number, text in enumerate(texts):
+        own = sorted((p for p in pieces if p.doc_id == number), key=lambda p: p.start)
+        ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids + [2]
+        assert b"".join(bytes(p.token_ids) for p in own) == b"".join(i.to_bytes(4, "little") for i in ids)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
