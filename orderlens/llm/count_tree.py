@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 LEAF = 32
+PAIRS = 16_384  # bounded at once, which takes two count vectors each
 
 
 def needed_overlap(sizes_a: np.ndarray, sizes_b: np.ndarray, percent: int) -> np.ndarray:
@@ -67,7 +68,7 @@ def surviving_pairs(counts: np.ndarray, sizes: np.ndarray, bounds: np.ndarray, p
     for length in range(2, LEAF + 1):
         starts = bounds[:-1][lengths == length]
         a, b = np.triu_indices(length, 1)
-        step = max(1, 200_000 // len(a))
+        step = max(1, PAIRS // len(a))
         for low in range(0, len(starts), step):
             some = starts[low:low + step, None]
             yield _bounded(counts, sizes, (some + a).ravel(), (some + b).ravel(), percent)

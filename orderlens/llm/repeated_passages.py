@@ -52,7 +52,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, part_bytes: int
     placed = tables.materialize(docs.withColumn("_part", F.xxhash64(F.monotonically_increasing_id())), "dealt-documents")
     parts = -(-(placed.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes) or 1
     placed = placed.withColumn("_part", F.pmod("_part", F.lit(parts)).cast("int"))
-    placed = placed.repartition(parts, "_part")
+    placed = placed.repartition(4 * parts, "_part")  # so many that few tasks get several groups
     finder = _Finder(window, period, parts, schema)
     anchors = placed.groupBy("_part").applyInArrow(tables.grouped(finder.anchors), _REQUEST)
     windows = (placed.groupBy("_part").cogroup(_repeated(anchors).groupBy("part"))

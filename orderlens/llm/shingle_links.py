@@ -72,7 +72,7 @@ def _grouped(docs: DataFrame, percent: int, shingle: int = 5, limit: int = 2048)
     keys = classes.select("set_id", F.explode("keys").alias("key"))
     met = in_cells(keys, "key", "set_id", limit, parts, once=True).select("set_id", "key", "cell")
     met = met.join(classes.select("set_id", "n_shingles", "counts"), "set_id")
-    likely = tables.by_cell(met, "cell", parts, _bounding(percent), "a long, b long")
+    likely = tables.by_cell(met, "cell", parts, _bounding(percent), "a long, b long", most=8192)
     families = connected_components(likely).withColumnsRenamed({"node": "set_id", "component": "family"})
 
     # A text of usual length weighs 1.
@@ -81,7 +81,7 @@ def _grouped(docs: DataFrame, percent: int, shingle: int = 5, limit: int = 2048)
     chosen = families.join(texts, "_row").select("_row", "text").dropDuplicates(["_row"])
     compared = in_cells(families, "family", "set_id", limit, parts, "weight").join(chosen, "_row")
     links = tables.by_cell(compared.select("set_id", "cell", "weight", "text"), "cell", parts, _verification(percent, shingle),
-                           "a long, b long", most=limit, weight="weight")
+                           "a long, b long", most=limit // 8, weight="weight")
     linked = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "root"})
 
     placed = (sketches.filter("n_shingles > 0").select("_row", "doc_id", "n_shingles", "set_id")
@@ -252,7 +252,7 @@ def _similar(items: np.ndarray, bounds: np.ndarray, percent: int, first: int) ->
         a, b = np.nonzero((100 + percent) * common >= percent * (sizes[looked][:, None] + sizes))
         labels = component_labels(rows, np.concatenate([every, looked[a]]), np.concatenate([labels, b]))
         looked = np.flatnonzero(waiting & (labels != np.bincount(labels).argmax()))
-        looked = looked[:max(1, np.searchsorted(np.cumsum(cost[looked]), 1_000_000))][:1 + 2_000_000 // rows]
+        looked = looked[:max(1, np.searchsorted(np.cumsum(cost[looked]), 500_000))][:1 + 500_000 // rows]
     return first + every, first + labels
 
 
