@@ -33,6 +33,7 @@ GROUPS = 256
 _COMMON_KEY = 1 << 62
 PROBED, COMMON = 4096, 8  # a shingle in so many of the probed texts is a key only if the rarer ones do not suffice
 _MOST = np.iinfo(np.uint16).max
+_SLICE = 1 << 20  # bytes of text whose shingles are hashed at once
 
 
 @tables.beside_other_columns("doc_id", "text")
@@ -187,7 +188,7 @@ def _sketching(percent: int, shingle: int, common: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end in text_slices(batch.column(2)):
+            for first, end in text_slices(batch.column(2), _SLICE):
                 yield sketch(batch.slice(first, end - first))
     return run
 
@@ -216,7 +217,7 @@ def _verification(percent: int, shingle: int):
     """Links between sets whose exact intersection is large enough."""
     def run(compared: pa.Table) -> pa.Table:
         texts = tables.one_array(compared["text"])
-        slices = [shingle_sets(texts.slice(first, end - first), shingle) for first, end in text_slices(texts)]
+        slices = [shingle_sets(texts.slice(first, end - first), shingle) for first, end in text_slices(texts, _SLICE)]
         items = np.concatenate([found for found, _ in slices])
         bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(bounds) for _, bounds in slices]))])
         cells = segments(compared["cell"].to_numpy())
