@@ -80,7 +80,7 @@ def _grouped(docs: DataFrame, percent: int, shingle: int = 5, limit: int = 2048)
     families = families.join(classes.select("set_id", "_row", (1 + F.col("n_shingles") / 512).cast("long").alias("weight")), "set_id")
     families = tables.materialize(families, "families")
     chosen = families.join(texts, "_row").select("_row", "text").dropDuplicates(["_row"])
-    compared = in_cells(families, "family", "set_id", limit, parts, "weight").join(chosen, "_row")
+    compared = in_cells(families, "family", "set_id", max(1, limit // 2), parts, "weight").join(chosen, "_row")
     links = tables.by_cell(compared.select("set_id", "cell", "weight", "text"), "cell", parts, _verification(percent, shingle),
                            "a long, b long", most=limit // 8, weight="weight")
     linked = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "root"})
