@@ -37,7 +37,7 @@ _REQUEST = "bucket int, part int, hashes binary"
 
 
 @tables.beside_other_columns("doc_id", "text")
-def remove_repeated_passages(docs: DataFrame, window: int = 35, part_bytes: int = 24 << 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 35, part_bytes: int = 12 << 20) -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``.
 
     Words are separated by ASCII white space and compared unchanged. Windows
