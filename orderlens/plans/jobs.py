@@ -8,13 +8,14 @@ checkpoint their sort positions while the plan is built).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import (approx, baskets, cohorts, customers, history, models, products, quality, revenue, rfm,
-                                 sales, status, trends)
-from orderlens.plans import reports
+from orderlens.operators import (approx, audiences, baskets, cohorts, comparisons, customers, history, models, products,
+                                 quality, returns, revenue, rfm, sales, status, trends)
+from orderlens.plans import nightly, reports
 from orderlens.session import shared_path
 from orderlens.sources import loading, spellings, writers
 from orderlens.sources import schema as S
@@ -104,6 +105,9 @@ rejected_status_changes = on_tables(status.rejected_status_changes)
 current_status_breakdown = on_tables(status.current_status_breakdown)
 order_status_history = on_tables(history.order_status_history)
 revenue_restatement_by_month = on_tables(history.revenue_restatement_by_month)
+overlapping_return_periods = on_tables(returns.overlapping_return_periods)
+revenue_change_drivers = on_tables(comparisons.revenue_change_drivers)
+time_to_second_order = on_tables(comparisons.time_to_second_order)
 
 approx_monthly_active_customers = on_tables(approx.approx_monthly_active_customers)
 approx_buyers_by_state = on_tables(approx.approx_buyers_by_state)
@@ -162,6 +166,24 @@ def apply_status_changes(spark: SparkSession, path: str, target: str | None = No
     return status.merge_status_changes(read_shop_tables(spark, path), _store(spark, "current-orders", target))
 
 
+def buyers_of_both_categories(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Summarize the buyers of each month and category, and estimate from the summaries who buys in two categories."""
+    summaries = audiences.summarize_all_months(read_shop_tables(spark, path), _store(spark, "category-buyers", target))
+    return audiences.buyers_of_both_categories(summaries)
+
+
+def changes_between_loads(spark: SparkSession, path: str, target: str | None = None,
+                          earlier: dt.datetime = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc),
+                          later: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Customers whose totals differ between two moments, with both totals."""
+    return comparisons.changes_between_loads(read_shop_tables(spark, path), _store(spark, "load-changes", target), earlier, later)
+
+
+def nightly_refresh(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Clean the raw tables, write every report over them and return the revenue overview."""
+    return nightly.nightly_refresh(_raw(spark, path, S.RAW_TABLES), _store(spark, "nightly", target))
+
+
 def query_report_batch(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Compute and write the ten batch-report analyses; rows written per report."""
     return reports.query_report_batch(read_shop_tables(spark, path), _store(spark, "report-batch", target))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +56,31 @@ class TableStore:
         if layout is not None:
             writer = layout(writer)
         writer.save(path)
+        self._commit(name, snapshot, path)
+        return path
+
+    def _commit(self, name: str, snapshot: str, path: str) -> None:
         entry = self.spark.createDataFrame([(snapshot, path, None)], _MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._manifest(name))
-        return path
+
+    def write_together(self, frames: dict[str, DataFrame], name: str) -> dict[str, DataFrame]:
+        """Replace the group of tables ``name`` at once, and read it back.
+
+        One manifest entry names the snapshot of the whole group, and is written
+        last. So readers see all tables from before or all from after, and a run
+        that stops earlier leaves the group as it was.
+        """
+        snapshot = new_snapshot_id()
+        path = f"{self.table_root(name)}/snapshot={snapshot}"
+        for table, df in frames.items():
+            df.write.mode("errorifexists").parquet(f"{path}/{table}")
+        self._commit(name, snapshot, path)
+        return {table: self.spark.read.schema(df.schema).parquet(f"{path}/{table}") for table, df in frames.items()}
+
+    def read_together(self, name: str, tables: Iterable[str]) -> dict[str, DataFrame]:
+        """The named tables of a group, all from its current snapshot."""
+        path = self.current_path(name)
+        return {table: self.read_snapshot(f"{path}/{table}") for table in tables}
 
     def current_path(self, name: str) -> str:
         """Path of the newest committed snapshot of ``name``."""

@@ -50,14 +50,21 @@ def normalized_rows(rows) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in rows]
 
 
-def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
+def _equal(x, y, relative: float) -> bool:
+    if relative and isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=relative, abs_tol=relative)
+    return x == y
+
+
+def assert_same_rows(spark_rows, duck_rows, ordered: bool = False, relative: float = 0.0):
+    """``relative`` allows for the order in which unrounded doubles were summed."""
     a = normalized_rows(spark_rows)
     b = normalized_rows(duck_rows)
     if not ordered:
         a = sorted(a, key=_key)
         b = sorted(b, key=_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y or [*map(type, x)] != [*map(type, y)]]
+    diffs = [(x, y) for x, y in zip(a, b) if not all(_equal(i, j, relative) for i, j in zip(x, y, strict=True)) or [*map(type, x)] != [*map(type, y)]]
     assert not diffs, f"{len(diffs)} rows differ, e.g. {diffs[:3]}"
 
 
