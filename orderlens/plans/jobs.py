@@ -13,8 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import (approx, audiences, baskets, cohorts, comparisons, customers, history, models, products,
-                                 quality, returns, revenue, rfm, sales, status, trends)
+from orderlens.operators import (approx, audiences, baskets, cohorts, comparisons, customers, duplicates, history, models,
+                                 products, quality, returns, revenue, rfm, sales, status, trends)
 from orderlens.plans import nightly, reports
 from orderlens.session import shared_path
 from orderlens.sources import loading, spellings, writers
@@ -72,6 +72,7 @@ top_customers_by_state = on_tables(customers.top_customers_by_state)
 last_completed_order = on_tables(customers.last_completed_order)
 customer_first_order_profile = on_tables(customers.customer_first_order_profile)
 inactive_customers = on_tables(customers.inactive_customers)
+possible_duplicate_customers = on_tables(duplicates.possible_duplicate_customers)
 customer_order_gaps = on_tables(customers.customer_order_gaps)
 reactivated_customers = on_tables(customers.reactivated_customers)
 basket_size_distribution = on_tables(customers.basket_size_distribution)
