@@ -77,10 +77,13 @@ def test_recommendations_follow_what_sells_together(spark):
     assert {r.customer_id for r in got} == {2, 3, 4, 5}, "buyer 1 has bought everything that sells"
 
 
-@pytest.mark.parametrize("broadcast_pairs", [baskets.BROADCAST_PAIRS, 0])
-def test_recommendations_sum_over_all_that_sells_together(spark, monkeypatch, broadcast_pairs):
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_recommendations_sum_over_all_that_sells_together(spark, monkeypatch, in_pieces):
     # A made-up shop: 60 products in random baskets, 40 that sell alone, and buyer 1, who has only the best of those.
-    monkeypatch.setattr(baskets, "BROADCAST_PAIRS", broadcast_pairs)
+    if in_pieces:  # several of each kind
+        monkeypatch.setattr(baskets, "PAIRS_PER_BLOCK", 1000)
+        monkeypatch.setattr(baskets, "CANDIDATES_PER_PART", 2000)
+        monkeypatch.setattr(baskets, "SCORES_AT_ONCE", 100)
     draw = random.Random(4)
     held = {order: (draw.randrange(2, 30), draw.sample(range(60), 8)) for order in range(150)}
     held |= {1000 + i: (1, [60 + i % 30]) for i in range(900)} | {2000 + i: (30, [90 + i]) for i in range(10)}
