@@ -2,8 +2,8 @@
 
 Each task builds a suffix array over a shard of its documents and looks up
 every benchmark suffix in it by binary search. Equal neighbours in the array are
-all the places where a benchmark window occurs; overlapping windows join into
-the longest verbatim matches.
+all the places where a benchmark window occurs. Windows that follow each other in
+both the document and one item join into the longest verbatim matches.
 
 Only suffixes that can match are kept: a match consists of benchmark words, so
 a suffix enters the array if a long enough run of such words starts there. The
@@ -24,7 +24,8 @@ from orderlens.llm import tables
 from orderlens.llm.repeated_passages import member
 from orderlens.llm.word_hashing import LETTERS_DIGITS, Words, text_slices
 
-_RESULT = "n_words long, n_hit long, matches array<struct<start:int,length:int>>, item_ids array<string>"
+_MATCHES = "array<struct<start:int,length:int,item_id:string,item_start:int>>"
+_RESULT = f"n_words long, n_hit long, matches {_MATCHES}, item_ids array<string>"
 
 
 @tables.beside_other_columns("doc_id", "text")
@@ -35,17 +36,18 @@ def find_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int =
     Words are runs of ASCII letters and digits and of non-ASCII characters; A-Z
     count as a-z. A benchmark window is ``window`` consecutive words of an item;
     a shorter item, unless it has no words, is one window. Adds ``n_words``,
-    ``n_hit`` (words inside any occurrence), ``matches`` (longest matched
-    stretches, in words) and ``item_ids`` (items with an occurring window, as
-    strings, ordered). Null and empty texts have no words; items without an id
-    count as hits and are not listed; repeated items and rows change nothing.
+    ``n_hit`` (words inside any occurrence), ``matches`` (the longest stretches that
+    equal a stretch of one item, with the first word in the text and in the item,
+    counted from 0) and ``item_ids`` (items with an occurring window, as strings,
+    ordered). Null and empty texts have no words; items without an id count as
+    hits and are not in ``item_ids``; repeated items and rows change nothing.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text is not null")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
     docs, _ = tables.with_result_columns(docs, _RESULT)
     docs = docs.withColumns({"n_words": F.lit(0).cast("long"), "n_hit": F.lit(0).cast("long"),
-                             "matches": F.expr("cast(array() as array<struct<start:int,length:int>>)"),
+                             "matches": F.expr(f"cast(array() as {_MATCHES})"),
                              "item_ids": F.expr("cast(array() as array<string>)")})
     for block in range(blocks):
         some = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
@@ -79,10 +81,10 @@ class _TestSuffixes:
         # Windows of different lengths never look alike: word numbers start at 1.
         self.texts, first, which = np.unique(texts, return_index=True, return_inverse=True)
         self.lengths = lengths[first]
-        pairs = np.unique(np.stack([which, words.word_row()[starts]]), axis=1) if len(starts) else np.zeros((2, 0), int)
-        self.item_bounds = np.searchsorted(pairs[0], np.arange(len(self.texts) + 1))
-        self.items = pairs[1]
-        self.ids = [item["item_id"] for item in items]
+        order = np.argsort(which, kind="stable")
+        self.item_bounds = np.searchsorted(which[order], np.arange(len(self.texts) + 1))
+        self.items, self.item_places = words.word_row()[starts][order], words.place()[starts][order]
+        self.ids = pa.array([item["item_id"] for item in items], pa.string())
         #: The fewest words that a window has that starts with a given word.
         self.least = np.full(len(self.vocabulary) + 1, np.iinfo(np.int64).max)
         np.minimum.at(self.least, numbers[starts], lengths)
@@ -131,34 +133,48 @@ def _match(test: _TestSuffixes, docs: pa.RecordBatch, names: list[str]) -> pa.Re
     np.add.at(change, at, 1)
     np.add.at(change, at + test.lengths[which], -1)
     rows = words.word_row()
-    before = column["matches"]
-    if len(before.flatten()):  # stretches found with earlier blocks
-        owner = np.repeat(np.arange(len(before)), np.diff(before.offsets.to_numpy()))
-        start = words.first[owner] + before.flatten().field(0).to_numpy()
+    before = column["matches"].flatten()  # found with earlier blocks
+    owner = np.repeat(np.arange(len(docs)), column["matches"].value_lengths().to_numpy())
+    if len(before):
+        start = words.first[owner] + before.field(0).to_numpy()
         np.add.at(change, start, 1)
-        np.add.at(change, start + before.flatten().field(1).to_numpy(), -1)
-    hit = np.cumsum(change[:-1]) > 0
-    opens = np.flatnonzero(hit & ~(np.concatenate([[False], hit[:-1]]) & (words.place() > 0)))
-    closes = np.flatnonzero(hit & ~(np.concatenate([hit[1:], [False]]) & (words.rest() > 1)))
-    total = np.concatenate([[0], np.cumsum(hit)])[words.first]
-    bounds = np.searchsorted(opens, words.first).astype(np.int32)
-    stretches = pa.StructArray.from_arrays([pa.array(words.place()[opens], pa.int32()),
-                                            pa.array(closes - opens + 1, pa.int32())], names=["start", "length"])
+        np.add.at(change, start + before.field(1).to_numpy(), -1)
+    total = np.concatenate([[0], np.cumsum(np.cumsum(change[:-1]) > 0)])[words.first]
+
+    start, length, item, item_start = _longest_matches(test, at, which, rows)
+    matches = pa.StructArray.from_arrays(
+        [pa.array(words.place()[start], pa.int32()), pa.array(length, pa.int32()), test.ids.take(pa.array(item)),
+         pa.array(item_start, pa.int32())], names=["start", "length", "item_id", "item_start"])
+    owner = np.concatenate([owner, rows[start]])
+    matches = pa.concat_arrays([before.cast(matches.type), matches])
+    order = np.lexsort((matches.field(0).to_numpy(), owner))
+    bounds = np.searchsorted(owner[order], np.arange(len(docs) + 1)).astype(np.int32)
 
     item_ids = column["item_ids"].to_pylist()
-    pairs = np.unique(np.stack([rows[at], which]), axis=1) if len(at) else np.zeros((2, 0), int)
     named: dict[int, set] = {}
-    for row, window in pairs.T:
-        items = test.items[test.item_bounds[window]:test.item_bounds[window + 1]]
-        named.setdefault(int(row), set(item_ids[row])).update(test.ids[i] for i in items)
+    for row, number in np.unique(np.stack([rows[start], item]), axis=1).T if len(item) else ():
+        named.setdefault(int(row), set(item_ids[row])).add(test.ids[number].as_py())
     for row, ids in named.items():
         item_ids[row] = sorted(ids - {None}, key=lambda value: value.encode())
     column |= {"n_words": pa.array(words.counts, pa.int64()), "n_hit": pa.array(np.diff(total), pa.int64()),
-               "matches": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), stretches),
+               "matches": pa.ListArray.from_arrays(pa.array(bounds), matches.take(pa.array(order))),
                "item_ids": pa.array(item_ids, pa.list_(pa.string()))}
     return pa.RecordBatch.from_arrays(list(column.values()), names=names)
 
 
+def _longest_matches(test: _TestSuffixes, at: np.ndarray, which: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Joins windows that follow each other in a text and in an item: first word, number of words, item, first word there."""
+    times = test.item_bounds[which + 1] - test.item_bounds[which]
+    use = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times - test.item_bounds[which], times)
+    at, length = np.repeat(at, times), np.repeat(test.lengths[which], times)
+    item, place = test.items[use], test.item_places[use]
+    order = np.lexsort((at, at - place, item))
+    at, length, item, place = at[order], length[order], item[order], place[order]
+    joined = (np.diff(at) == 1) & (np.diff(place) == 1) & (np.diff(item) == 0) & (np.diff(rows[at]) == 0)
+    opens, closes = np.append(True, ~joined)[:len(at)], np.append(~joined, True)[:len(at)]
+    return at[opens], at[closes] + length[closes] - at[opens], item[opens], place[opens]
+
+
 def overlap_report(spark, folder: str) -> DataFrame:
     """Benchmark words and items in each document of ``<folder>/documents.parquet``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")

@@ -54,6 +54,19 @@ def test_benchmark_overlap_matches_brute_force(spark, block_bytes):
     read = lambda text: re.findall(word, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     windows = {(item, tuple(w[i:i + 4])) for item, text in items for w in [read(text)] if w
                for i in range(max(1, len(w) - 3))}
+    texts = {(item, tuple(w)) for item, text in items for w in [read(text)] if w}
+
+    def longest(words):
+        """Every stretch equal to one of an item that is a whole window and cannot grow at either end."""
+        for item, other in texts:
+            for i in range(len(words)):
+                for j in range(len(other)):
+                    if words[i] == other[j] and (not i or not j or words[i - 1] != other[j - 1]):
+                        size = next((k for k, (a, b) in enumerate(zip(words[i:], other[j:])) if a != b),
+                                    min(len(words) - i, len(other) - j))
+                        if size >= min(4, len(other)):
+                            yield i, size, None if item is None else str(item), j
+
     expected = Counter()
     for doc_id, text, _ in rows:
         words, hit, named = read(text), set(), set()
@@ -62,11 +75,13 @@ def test_benchmark_overlap_matches_brute_force(spark, block_bytes):
                 if tuple(words[i:i + len(window)]) == window:
                     hit.update(range(i, i + len(window)))
                     named.add(item)
-        expected[doc_id, len(words), len(hit), tuple(sorted(str(i) for i in named - {None}))] += 1
+        expected[doc_id, len(words), len(hit), tuple(sorted(str(i) for i in named - {None})),
+                 frozenset(longest(words))] += 1
     found = benchmark_overlap.find_benchmark_overlap(
         spark.createDataFrame(rows, DOCS).repartition(3), spark.createDataFrame(items, "item_id long, text string"),
         window=4, block_bytes=block_bytes)
-    assert expected == Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids)) for r in found.collect())
+    assert expected == Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), frozenset(map(tuple, r.matches)))
+                               for r in found.collect())
 
 
 @pytest.mark.parametrize("limit", [2048, 3])
