@@ -3,8 +3,10 @@
 The chance that one document is preferred to another is the logistic function of the
 difference of their scores. Scores are linear in features of the whole text: how
 often each kind of character follows another, how often words repeat at once, and
-the lengths of words and text. The cut between good and bad is a quantile of the
-training scores: as many documents fall below it as are labelled bad.
+the lengths of words and text. Every labelled text takes part: groups of texts are
+fitted in tasks of their own and the weights are averaged. The cut between good and
+bad is a quantile of the scores of all labelled texts: as many fall below it as are
+labelled bad.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import tables
-from orderlens.llm.samples import collected, fold, labelled_texts
+from orderlens.llm.samples import fold
 from orderlens.llm.word_hashing import SPACED_LOWER, Words, text_buffer, text_slices
 
 #: Kinds of bytes: these marks one by one, then other marks, digits, capitals, small letters, and non-ASCII.
@@ -114,12 +116,64 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def quality_report(spark, folder: str, sample_rows: int = 4000) -> DataFrame:
+def learn_from_all(docs: DataFrame, labels: DataFrame, group_rows: int = 4000) -> QualityModel:
+    """Learn from every text of ``docs`` whose ``quality`` in ``labels`` is 0 or 1.
+
+    A hash of ``doc_id`` deals the texts to groups of about ``group_rows``, so the same tables give the same model.
+    """
+    known = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
+    count, bad = known.agg(F.count("*"), F.count_if(F.col("label") == 0)).first()
+    if not 0 < bad < count:
+        return learn_quality([], [0] * min(bad, 1), 0.0)
+    groups = -(-count // group_rows)
+    texts = (docs.select("doc_id", "text").filter("text is not null").repartition(groups, "doc_id")
+             .join(known.repartition(groups, "doc_id"), "doc_id").sortWithinPartitions("doc_id", "label", "text"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, labels = [], []
+        for batch in batches:
+            texts += batch.column("text").to_pylist()
+            labels += batch.column("label").to_pylist()
+            if len(texts) >= 2 * group_rows:  # one id on very many rows
+                yield from weights(texts, labels)
+                texts, labels = [], []
+        yield from weights(texts, labels)
+
+    def weights(texts: list[str], labels: list[int]) -> Iterator[pa.RecordBatch]:
+        if len(set(labels)) == 2:
+            # Whole numbers add up to the same sum in any order.
+            found = np.round(learn_quality(texts, labels, 1 - np.mean(labels)).weights.astype(float) * 2**30).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"place": np.arange(len(found), dtype=np.int32), "weight": found * len(texts),
+                                              "texts": np.full(len(found), len(texts))})
+
+    fitted = (texts.select("text", "label").mapInArrow(fit, "place int, weight long, texts long").groupBy("place")
+              .agg(F.sum("weight") / F.sum("texts") / 2**30).orderBy("place").collect())
+    if not fitted:
+        return learn_quality([], [0] * int(2 * bad > count), 0.0)
+    model = QualityModel(np.array([row[1] for row in fitted], np.float32), 0.0)
+    ranked = strengths(docs, model).join(known, "doc_id")
+    count, bad = ranked.agg(F.count("*"), F.count_if(F.col("label") == 0)).first()
+    around = [max(bad - 0.5, 0) / count, min(bad + 0.5, count) / count]
+    return QualityModel(model.weights, float(np.mean(ranked.agg(F.percentile_approx("strength", around, 1_000_000)).first()[0])))
+
+
+def strengths(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id`` and the unbounded ``strength`` of each text that is not null, before any cut."""
+    shared = docs.sparkSession.sparkContext.broadcast(model.weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, features in shape_features(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(low, high - low),
+                                                  pa.array((features @ shared.value).astype(float))], ["doc_id", "strength"])
+
+    rows = docs.select("doc_id", "text").filter("text is not null")
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, strength double")
+
+
+def quality_report(spark, folder: str) -> DataFrame:
     """A quality score for every text of ``<folder>/documents.parquet``, learned from three of four folds of its labels."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
-    learn = fold(4) != 2
-    bad_share = labels.filter(learn).agg(F.avg(1 - F.col("quality"))).first()[0] or 0.0
-    model = learn_quality(*collected(labelled_texts(docs, labels, "quality", learn, sample_rows)), bad_share)
+    model = learn_from_all(docs, spark.read.parquet(f"{folder}/labels.parquet").filter(fold(4) != 2))
     return score_quality(docs, model).select(
         "doc_id", F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out"), "score", "predicted")

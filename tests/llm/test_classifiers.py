@@ -32,6 +32,18 @@ def test_quality(spark, folder):
     assert held_out_accuracy(quality_ranking.quality_report(spark, folder), labels, "quality", "predicted") > 0.95
 
 
+def test_quality_learns_from_every_label(spark):
+    # Made-up texts: the bad ones are digits, each longer than the one before.
+    rows = [(i, "7 " * (i + 5) if i % 4 == 0 else "Plain words of prose. " * (i % 9 + 1), int(i % 4 > 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    labels = docs.select("doc_id", "quality")
+    model = quality_ranking.learn_from_all(docs.select("doc_id", "text"), labels, group_rows=50)
+    again = quality_ranking.learn_from_all(docs.select("doc_id", "text").repartition(7), labels.repartition(3), group_rows=50)
+    assert (model.weights == again.weights).all() and model.cut == again.cut
+    found = quality_ranking.score_quality(docs, model)
+    assert found.where("predicted = 0").count() == 100 and found.where("predicted <> quality").count() == 0
+
+
 def test_toxicity(spark, folder):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     assert held_out_accuracy(toxicity.toxicity_report(spark, folder), labels, "toxic", "predicted") > 0.85
