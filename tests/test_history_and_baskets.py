@@ -109,6 +109,12 @@ def test_recommendations_sum_over_all_that_sells_together(spark, monkeypatch, in
     assert [found[1][rank][0] for rank in range(1, 6)] == sorted(range(60), key=lambda p: (-orders[p], p))[:5]
 
 
+def test_pieces_are_copied_only_a_few_times():
+    pairs, rows = 5_400_000, 4_100_000
+    parts, blocks = baskets.pieces(pairs, rows, 6_500_000_000, cores=12)
+    assert parts * blocks > 12 and parts * pairs + blocks * rows < 8 * (pairs + rows)
+
+
 def test_recommendations_are_new_to_the_buyer(spark):
     shop = read_shop_tables(spark, data_dir("sf0.001"))
     listed = baskets.product_recommendations(shop, n=3)
