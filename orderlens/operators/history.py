@@ -19,15 +19,25 @@ def order_status_history(t: ShopTables) -> DataFrame:
 
     The stored status holds first, then that of each valid change by
     ``changed_at`` (at equal times the largest ``change_id`` counts). A change to
-    the status that already holds starts no period. Changes are put in order
-    within each day, and only one row per day meets the order's other days, so
+    the status that already holds starts no period. Most orders have no change and
+    keep their one period, so only the others are put in order. Changes are put in
+    order within each day, and only one row per day meets the order's other days, so
     an order with very many changes is spread over several tasks.
     """
     orders = orders_by_id(t.orders.select("order_id", "status"))
+    changed = valid_changes(t).select("order_id").distinct()
+    unchanged = orders.join(changed, "order_id", "left_anti").select(
+        "order_id", F.lit(1).cast("long").alias("version"), "status",
+        F.lit(None).cast("timestamp").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
+    return unchanged.unionByName(_periods(t, orders.join(changed, "order_id", "left_semi")))
+
+
+def _periods(t: ShopTables, orders: DataFrame) -> DataFrame:
+    """The periods of the given ``orders``, one row per order with its stored status."""
     changes = (valid_changes(t).groupBy("order_id", "changed_at")
                .agg(F.max(F.struct("change_id", "status")).alias("_last"))
                .select("order_id", F.col("_last.status").alias("status"), F.col("changed_at").alias("valid_from"))
-               .join(t.orders.select("order_id").distinct(), "order_id", "left_semi"))
+               .join(orders.select("order_id"), "order_id", "left_semi"))
     events = orders.withColumn("valid_from", F.lit(None).cast("timestamp")).unionByName(changes)
 
     in_day = Window.partitionBy("order_id", "day").orderBy("valid_from")
@@ -56,7 +66,7 @@ def order_status_history(t: ShopTables) -> DataFrame:
 
     periods = events.join(days, ["order_id", "day"]).where(F.when(F.col("first"), F.col("opens")).otherwise(F.col("starts")))
     return periods.select(
-        "order_id", (F.col("earlier") + F.row_number().over(in_day)).alias("version"), "status", "valid_from",
+        "order_id", (F.col("earlier") + F.row_number().over(in_day)).cast("long").alias("version"), "status", "valid_from",
         F.coalesce(F.lead("valid_from").over(in_day), F.col("next_at")).alias("valid_to"))
 
 

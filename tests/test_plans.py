@@ -115,6 +115,17 @@ def test_headers_shuffle_once_and_filters_reach_the_scan(shop, large_cluster_pla
     assert "ReadSchema: struct<order_item_id:bigint,order_id:bigint,quantity:int,unit_price:double>" in plan
 
 
+def test_orders_without_changes_are_not_put_in_order(shop, large_cluster_plans):
+    def sorts(node) -> bool:
+        return node.nodeName() == "Window" or any(sorts(child) for child in _children(node))
+
+    def unions(node) -> list:
+        return [node] * (node.nodeName() == "Union") + [found for child in _children(node) for found in unions(child)]
+
+    plan = history.order_status_history(shop)._jdf.queryExecution().executedPlan()
+    assert [False, True] in [[sorts(child) for child in _children(union)] for union in unions(plan)]
+
+
 def test_rank_filter_becomes_a_partial_top_k(shop):
     plan = plan_of(customers.top_customers_by_state(shop))
     assert "WindowGroupLimit" in plan and "Partial" in plan
