@@ -121,10 +121,13 @@ def run_sql(t: ShopTables, statement: str) -> DataFrame:
     return t.orders.sparkSession.sql(statement)
 
 
-# A sample ad-hoc statement: order and line volume per stored status.
+# A sample ad-hoc statement: order and line volume per stored status. Lines are counted
+# per order before they meet the orders, so the join holds one row for each order.
 SAMPLE_STATEMENT = f"""
-SELECT o.status, count(DISTINCT o.order_id) AS orders, count(DISTINCT l.order_item_id) AS lines
-FROM {S.ORDER_HEADERS} o LEFT JOIN {S.ORDER_LINES} l ON l.order_id = o.order_id
+SELECT o.status, count(*) AS orders, coalesce(sum(l.lines), 0) AS lines
+FROM (SELECT DISTINCT order_id, status FROM {S.ORDER_HEADERS}) o
+LEFT JOIN (SELECT order_id, count(DISTINCT order_item_id) AS lines FROM {S.ORDER_LINES} GROUP BY order_id) l
+       ON l.order_id = o.order_id
 GROUP BY o.status
 """
 

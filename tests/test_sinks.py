@@ -117,3 +117,12 @@ def test_status_merge_replaces_orders_and_keeps_rejects(spark, scratch):
     second = status.merge_status_changes(fewer, store).count()
     assert 0 < second < first and store.read("orders").count() == second
     assert store.read("rejected_changes").where("unknown_order").count() > 0
+
+
+def test_the_sample_statement_counts_without_copying_rows(spark):
+    shop = fx.build(spark)
+    got = reports.run_sql(shop, reports.SAMPLE_STATEMENT)
+    plain = spark.sql("""SELECT o.status, count(DISTINCT o.order_id), count(DISTINCT l.order_item_id)
+                         FROM order_headers o LEFT JOIN order_lines l ON l.order_id = o.order_id GROUP BY o.status""")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
+    assert "Expand" not in got._jdf.queryExecution().optimizedPlan().toString()
