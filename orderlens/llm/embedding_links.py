@@ -112,7 +112,7 @@ def bucket_codes(vectors: np.ndarray, table_count: int, seed: int, hashes: int)
             strength[rows, first] = -1
             best.append([2 * axis + (turned[rows, axis] > 0) for axis in (first, strength.argmax(axis=1))])
         for place in range(hashes + 1):
-            code = np.full(len(vectors), table, np.uint64)
+            code = mix(np.full(len(vectors), table + 1, np.uint64))  # far apart, so no two tables share a bucket
             for number, (axis, second) in enumerate(best, 1):
                 code = mix(code + (second if number == place else axis).astype(np.uint64) + np.uint64(1))
             codes[:, table, place] = code.view(np.int64)
