@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.session import scratch_path
+from orderlens.session import materialize
 from orderlens.llm.word_hashing import text_buffer
 
 
@@ -88,17 +88,6 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to the shared scratch folder and read it back.
-
-    This cuts the lineage and survives the loss of any executor. The folder is
-    new for each call and stays for the cluster's retention of checkpoints.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def grouped(step) -> Callable:
     """``step(key, rows)`` as a function for ``groupBy(key).applyInArrow``."""
     def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:

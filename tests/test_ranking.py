@@ -32,3 +32,16 @@ def test_bucket_sizes_differ_by_at_most_one(spark):
     got = with_equal_count_buckets(df, "id", {"q": F.col("v")}, buckets=4, partitions=5)
     sizes = sorted(r["count"] for r in got.groupBy("q").count().collect())
     assert sizes == [250, 251, 251, 251]
+
+
+def test_few_buckets_move_no_row(spark):
+    df = spark.range(0, 103).withColumn("v", F.col("id") % 7)
+    plan = with_equal_count_buckets(df, "id", {"q": F.col("v")}, partitions=3)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_many_buckets_match_ntile(spark):
+    df = spark.range(0, 203).withColumn("v", F.col("id") % 7)
+    got = with_equal_count_buckets(df, "id", {"q": F.col("v")}, buckets=50, partitions=3)
+    expected = df.select("id", "v", ntile_window([F.col("v"), F.col("id")], 50).alias("q"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
