@@ -20,6 +20,8 @@ from orderlens.sources.tables import ShopTables
 
 def product_sales(t: ShopTables) -> DataFrame:
     """Units and exact revenue (cents) per sold product id, known to the catalog or not."""
+    if t.product_totals is not None:
+        return t.product_totals
     return (completed_lines(t).groupBy("product_id")
             .agg(F.sum("quantity").alias("units_sold"), F.sum("cents").alias("revenue")))
 

@@ -5,20 +5,21 @@ tables its pages show, and the full export all fourteen. Each result is
 written as a new snapshot in a :class:`~orderlens.sources.store.TableStore`,
 replacing the previous run's result in full; the returned
 ``report_name, row_count`` rows are read back from what was written.
-Analyses that share an expensive stage (the RFM scores, the cohort
-retention cells) compute it once per batch.
+Analyses that share an expensive stage (the totals per order and product, the
+RFM scores, the cohort retention cells) compute it once per batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators import cohorts, customers, products, revenue, rfm
-from orderlens.session import checkpoint_root
+from orderlens.operators import cohorts, customers, products, revenue, rfm, sales
+from orderlens.session import checkpoint_root, materialize
 from orderlens.sources import schema as S
 from orderlens.sources.store import TableStore
 from orderlens.sources.tables import ShopTables
@@ -51,6 +52,7 @@ class _Shared:
 
     def retention(self) -> DataFrame:
         if self._retention is None:
+            checkpoint_root(self.t.orders.sparkSession)
             self._retention = cohorts.cohort_retention(self.t).checkpoint()
         return self._retention
 
@@ -76,10 +78,10 @@ def _builders(shared: _Shared) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def _read_once(t: ShopTables) -> ShopTables:
-    """The tables with distinct orders and lines, checkpointed, so a batch reads and deduplicates the raw ones once."""
-    checkpoint_root(t.orders.sparkSession)
-    return t.with_frames(orders=t.orders.distinct().checkpoint(), order_lines=t.order_lines.distinct().checkpoint())
+def _with_totals(t: ShopTables) -> ShopTables:
+    """The tables with the totals of each completed order and each product, so a batch moves the lines for these two only."""
+    return replace(t, order_totals=materialize(sales.completed_order_totals(t, keep_orders_without_lines=True), "order-totals"),
+                   product_totals=materialize(products.product_sales(t), "product-totals"))
 
 
 def write_report_tables(t: ShopTables, store: TableStore, names: Iterable[str]) -> DataFrame:
@@ -87,7 +89,7 @@ def write_report_tables(t: ShopTables, store: TableStore, names: Iterable[str])
 
     Returns ``report_name, row_count`` read back from the written tables.
     """
-    builders = _builders(_Shared(_read_once(t)))
+    builders = _builders(_Shared(_with_totals(t)))
     counts = []
     for name in names:
         path = store.write(builders[name](), name)

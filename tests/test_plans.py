@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +117,11 @@ def test_headers_shuffle_once_and_filters_reach_the_scan(shop, large_cluster_pla
     assert "ReadSchema: struct<order_item_id:bigint,order_id:bigint,quantity:int,unit_price:double>" in plan
 
 
+def test_unique_tables_are_not_searched_for_copies(shop, large_cluster_plans):
+    plan = plan_of(revenue.monthly_revenue(replace(shop, unique=True)))
+    assert "Exchange hashpartitioning(order_item_id" not in plan and plan.count("Exchange hashpartitioning(order_id") == 2
+
+
 def test_orders_without_changes_are_not_put_in_order(shop, large_cluster_plans):
     def sorts(node) -> bool:
         return node.nodeName() == "Window" or any(sorts(child) for child in _children(node))

@@ -8,12 +8,12 @@ import os
 import pyarrow.parquet as pq
 
 import edge_fixture as fx
-from orderlens.operators import cohorts, customers, revenue, status
+from orderlens.operators import cohorts, customers, revenue, sales, status
 from orderlens.plans import reports
 from orderlens.sources import loading, writers
 from orderlens.sources import schema as S
 from orderlens.sources.store import TableStore
-from orderlens.sources.tables import read_shop_tables
+from orderlens.sources.tables import distinct_lines, read_shop_tables
 
 
 def counts(df) -> dict:
@@ -103,6 +103,19 @@ def test_report_batch_row_counts(spark, scratch):
     assert store.read("rfm_segments").count() == 5
 
 
+def test_a_batch_gathers_the_lines_twice_at_most(spark, scratch, monkeypatch):
+    gathered = []
+
+    def counted(t, *columns):
+        gathered.append(columns)
+        return distinct_lines(t, *columns)
+
+    monkeypatch.setattr(sales, "distinct_lines", counted)
+    names = ("monthly_revenue", "revenue_growth", "top_products", "category_share", "top_customers_by_state")
+    reports.write_report_tables(fx.build(spark), TableStore(spark, scratch), names)
+    assert len(gathered) == 2
+
+
 def test_run_sql_sees_tables_under_their_names(spark):
     shop = fx.build(spark)
     got = reports.run_sql(shop, "SELECT count(*) FROM order_headers o JOIN customers c USING (customer_id)")
