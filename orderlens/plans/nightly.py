@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from orderlens.operators import status
@@ -27,8 +29,8 @@ def nightly_refresh(raw: dict[str, DataFrame], store: TableStore) -> DataFrame:
         S.CUSTOMERS, S.PRODUCTS, S.ORDER_HEADERS, S.ORDER_LINES, S.STATUS_CHANGES)))
     current = status.merge_status_changes(shop, store)
     loading.load_shop_tables(shop.frames() | {S.ORDER_HEADERS: current}, clean)
-    reports.write_reports(ShopTables.from_frames(*(clean.read(name) for name in (
-        S.CUSTOMERS, S.PRODUCTS, S.ORDER_HEADERS, S.ORDER_LINES))), written)
+    loaded = ShopTables.from_frames(*(clean.read(name) for name in (S.CUSTOMERS, S.PRODUCTS, S.ORDER_HEADERS, S.ORDER_LINES)))
+    reports.write_reports(replace(loaded, unique=True), written)  # the load has removed all copies
     return written.read("revenue_overview")
 
 

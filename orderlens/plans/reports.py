@@ -47,7 +47,7 @@ class _Shared:
 
     def scores(self) -> DataFrame:
         if self._scores is None:
-            self._scores = rfm.rfm_scores(self.t)
+            self._scores = materialize(rfm.rfm_scores(self.t), "scores")
         return self._scores
 
     def retention(self) -> DataFrame:

@@ -9,7 +9,7 @@ are not enforced: orphan rows load, and the audits report them.
 Rejected rows go to ``<table>_rejected`` with their reason, one row for each
 distinct row and reason, with the number of ``copies``. So the loaded rows plus
 the sum of the copies always equal the input, and a row that was re-delivered
-very often stays one row. Each table is classified once, for both outputs.
+very often stays one row. Copies are counted once, for both outputs.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import ALLOWED_STATUSES
-from orderlens.session import checkpoint_root
+from orderlens.session import materialize
 from orderlens.sources import schema as S
 from orderlens.sources.store import TableStore
 from orderlens.sources.writers import canonical
@@ -41,13 +41,13 @@ def split_valid(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         reason = reason.when(~F.col("status").isin(*ALLOWED_STATUSES), UNKNOWN_STATUS)
 
     # Copies collapse in each map task before the shuffle.
-    distinct = (canonical(df, name).groupBy(*columns).agg(F.count("*").alias("copies"))
-                .withColumn("reject_reason", reason))
-    conflicts = (distinct.where(F.col("reject_reason").isNull()).groupBy(key).count().where("count > 1")
-                 .select(key, F.lit(CONFLICTING_KEY).alias("_conflict")))
-    checkpoint_root(df.sparkSession)
+    distinct = materialize(canonical(df, name).groupBy(*columns).agg(F.count("*").alias("copies"))
+                           .withColumn("reject_reason", reason), f"distinct-{name}")
+    # The keys in conflict are few as a rule. Written first, they go to the rows instead of all rows to them.
+    conflicts = materialize(distinct.where(F.col("reject_reason").isNull()).groupBy(key).count().where("count > 1")
+                            .select(key, F.lit(CONFLICTING_KEY).alias("_conflict")), f"conflicts-{name}")
     classified = (distinct.join(conflicts, key, "left")
-                  .withColumn("reject_reason", F.coalesce("reject_reason", "_conflict")).checkpoint())
+                  .withColumn("reject_reason", F.coalesce("reject_reason", "_conflict")))
     loads = F.col("reject_reason").isNull()
     rejected = (classified.withColumn("copies", F.col("copies") - loads.cast("long")).where("copies > 0")
                 .select(*columns, F.coalesce("reject_reason", F.lit(EXTRA_COPY)).alias("reject_reason"), "copies"))
