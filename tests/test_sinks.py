@@ -116,6 +116,13 @@ def test_a_batch_gathers_the_lines_twice_at_most(spark, scratch, monkeypatch):
     assert len(gathered) == 2
 
 
+def test_load_moves_rows_only_to_find_their_copies(spark):
+    loaded, rejected = loading.split_valid(fx.build(spark).order_lines, S.ORDER_LINES)
+    for rows in (loaded, rejected):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan and "FileScan parquet" in plan
+
+
 def test_run_sql_sees_tables_under_their_names(spark):
     shop = fx.build(spark)
     got = reports.run_sql(shop, "SELECT count(*) FROM order_headers o JOIN customers c USING (customer_id)")
