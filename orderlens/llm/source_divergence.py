@@ -75,9 +75,12 @@ def _term_counts(docs: DataFrame, min_documents: int) -> DataFrame:
 
 
 def _summed_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The count vectors of the documents of each language and source, summed over some megabytes of text."""
+    """The count vectors of the documents of each language and source, summed over a few megabytes of text.
+
+    Spark adds these sums up in the same task, so small slices cost little and keep the process small.
+    """
     for batch in batches:
-        for first, end in text_slices(batch.column("text"), 32 << 20):
+        for first, end in text_slices(batch.column("text")):
             docs = batch.slice(first, end - first)
             words = Words(docs.column("text"), LETTERS)
             terms = words.spelled().dictionary_encode()

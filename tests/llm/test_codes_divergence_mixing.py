@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from orderlens.llm import mixing, source_divergence, vector_codes
@@ -128,3 +131,14 @@ def test_mix_keeps_chances_fair():
 
 def test_mix_of_no_documents(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, source string, size long")).collect() == []
+
+
+def test_word_counts_of_a_large_batch_need_little_memory():
+    text = " ".join(f"word{i % 5000:04d}" for i in range(20_000))
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 120, "source": ["web"] * 120, "text": [text] * 120})
+    tracemalloc.start()
+    counted = sum(pc.sum(part["count"]).as_py() for part in source_divergence._summed_vectors(iter([batch])))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 120 * 20_000
+    assert most < 4 * batch.nbytes
