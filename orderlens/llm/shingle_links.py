@@ -105,7 +105,8 @@ def keep_one_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     grouped = _grouped(docs, percent).filter("_root is null or _row = _chosen")
     group = F.coalesce("_root", F.xxhash64(F.to_json(F.struct(*docs.columns))))
-    return grouped.withColumn("_group", group).dropDuplicates(["_group"]).select(*docs.columns)
+    # Rows of one group that are left here have the same _row, by which they lie together already: the texts are moved only once.
+    return grouped.withColumn("_group", group).dropDuplicates(["_row", "_group"]).select(*docs.columns)
 
 
 def _sketch_schema(docs: DataFrame) -> str:

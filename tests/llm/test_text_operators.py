@@ -8,8 +8,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderlens.llm import benchmark_overlap, packing, repeated_passages, shingle_links
+from orderlens.llm import benchmark_overlap, links, packing, repeated_passages, shingle_links
 
 DOCS = "doc_id long, text string, N_WORDS int"
 SPACED = r"[^\x20\x09-\x0D]+"
@@ -166,3 +167,39 @@ def test_empty_tables(spark):
     assert benchmark_overlap.find_benchmark_overlap(empty, items).count() == 0
     assert shingle_links.link_similar_documents(empty).count() == 0
     assert packing.pack_documents(empty).count() == 0
+
+
+def test_one_of_each_group_moves_the_texts_only_once(spark):
+    docs = spark.createDataFrame(made_up_texts(5), DOCS)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = shingle_links.keep_one_of_each_group(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning(_row" in plan
+    assert not re.search(r"hashpartitioning\([^\n]*_group", plan)
+
+
+def test_keys_of_single_rows_are_dropped_before_the_shuffle(spark):
+    rows = spark.range(50_000).select(F.col("id").alias("key"), F.lit(1).alias("member"))
+    again = rows.filter("key % 1000 = 3")
+    found = links._mostly_among(rows.union(again), again, "key")
+    assert found.columns == ["key", "member"]
+    assert found.filter("key % 1000 = 3").count() == 100
+    assert found.count() < 150
+    cells = links.in_cells(rows.union(again.withColumn("member", F.lit(2))), "key", "member", 10, 4, once=True)
+    assert {row.key for row in cells.collect()} == {3}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_components_match_a_plain_search(spark, seed):
+    draw = random.Random(seed)
+    pairs = [(draw.randrange(90), draw.randrange(90)) for _ in range(50)] + [(i, i + 1) for i in range(100, 140)] + [(200, i) for i in range(195, 220)]
+    smallest = {node: node for pair in pairs for node in pair}
+    for _ in smallest:
+        for a, b in pairs:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    found = links.connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()
+    linked = {node for a, b in pairs if a != b for node in (a, b)}
+    assert sorted((r.node, r.component) for r in found) == sorted((node, smallest[node]) for node in linked)
