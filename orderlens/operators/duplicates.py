@@ -63,32 +63,43 @@ def names_one_edit_apart(names: DataFrame) -> DataFrame:
             .select("written", "written_by", "name").distinct())
 
 
+def with_rare_keys(rows: DataFrame, least: float, fewest: bool = False) -> DataFrame:
+    """``rows`` once for each ``key``: values that they share with few enough accounts for the odds to reach ``least``.
+
+    Takes ``name_odds``, ``city_odds`` and ``day_odds``. With ``fewest``, a key is left out if a part
+    of its values is rare enough already: accounts that share all of them also share that part.
+    """
+    # What two accounts share beside the name, and the highest odds that follow if they share no more.
+    shared = {(): F.lit(1.0), ("city",): F.col("city_odds"), ("day",): F.col("day_odds"),
+              ("city", "day"): F.col("city_odds") * F.col("day_odds")}
+    rare = {values: F.coalesce(F.col("name_odds") * odds >= least, F.lit(False)) for values, odds in shared.items()}
+
+    def key(values: tuple[str, ...]):
+        found = rare[values]
+        for part in rare:
+            if fewest and set(part) < set(values):
+                found = found & ~rare[part]
+        return F.when(found, F.xxhash64(F.lit("+".join(values)), "name", *values))
+
+    return rows.withColumn("key", F.explode(F.array_compact(F.array(*[key(values) for values in rare]))))
+
+
 def probable_pairs(accounts: DataFrame, total: int, least: float) -> DataFrame:
     """Pairs of accounts whose ``odds`` of being one person reach ``least`` if every account had a duplicate."""
     names = name_rarity(accounts, total).checkpoint()
-    exact = accounts.join(names, "name").withColumn("name_odds", SAME_NAME / F.col("by_chance")).withColumn("written", F.col("name"))
-    typed = accounts.withColumnRenamed("name", "written").join(names_one_edit_apart(names), "written").withColumn(
-        "name_odds", NAME_ONE_EDIT_APART / (F.col("written_by") - 0.5))
-    columns = ["customer_id", "written", "name", "city", "day", "name_odds"]
+    alike = names.select("name", F.col("name").alias("written"), (SAME_NAME / F.col("by_chance")).alias("name_odds")).union(
+        names_one_edit_apart(names).select("name", "written", NAME_ONE_EDIT_APART / (F.col("written_by") - 0.5))).checkpoint()
     cities = accounts.where("city is not null").groupBy("city").agg((SAME_CITY * total / F.count("*")).alias("city_odds"))
     days = accounts.where("day is not null").groupBy("day").agg((SAME_DAY * total / F.count("*")).alias("day_odds"))
-    one = exact.select(*columns).union(typed.select(*columns)).join(cities, "city", "left").join(days, "day", "left")
 
-    # What two accounts share beside the name, and the highest odds that follow if they share no more.
-    shared = {(): F.lit(1.0), ("city",): F.col("city_odds"), ("day",): F.col("day_odds"),
-              ("city", "day"): F.col("city_odds") * F.col("day_odds")}
+    def with_odds(rows: DataFrame) -> DataFrame:
+        return rows.join(cities, "city", "left").join(days, "day", "left")
 
-    def key(values: tuple[str, ...]):
-        known = F.lit(True)
-        for value in values:
-            known = known & F.col(value).isNotNull()
-        return F.when(known, F.xxhash64(F.lit("+".join(values)), "name", *values))
-
-    rare = F.array(*[F.when(F.col("name_odds") * odds >= least, key(values)) for values, odds in shared.items()])
-    one = one.withColumn("key", F.explode(F.array_compact(rare)))
-    other = accounts.select(F.col("customer_id").alias("other_id"), F.col("name").alias("other_name"),
-                            F.col("city").alias("other_city"), F.col("day").alias("other_day"),
-                            F.explode(F.array_compact(F.array(*[key(values) for values in shared]))).alias("key"))
+    one = with_rare_keys(with_odds(accounts.withColumnRenamed("name", "written").join(alike, "written")), least, fewest=True)
+    # The other account needs only keys that some account with such a name can have.
+    highest = alike.groupBy("name").agg(F.max("name_odds").alias("name_odds"))
+    other = with_rare_keys(with_odds(accounts.join(highest, "name")), least).select(
+        "key", *[F.col(column).alias(f"other_{column.removeprefix('customer_')}") for column in ("customer_id", "name", "city", "day")])
     ordered = (F.col("written") != F.col("name")) | (F.col("customer_id") < F.col("other_id"))
 
     def odds(value: str, agree: float):

@@ -71,3 +71,15 @@ def test_duplicates_stand_out_from_very_common_names(spark):
 def test_no_accounts_give_no_pairs(spark):
     shop = fx.build(spark, customers=[(1, None, None, None, None)])
     assert duplicates.possible_duplicate_customers(shop).collect() == []
+
+
+def test_accounts_get_only_keys_that_can_show_a_duplicate(spark):
+    columns = "customer_id long, name string, city string, day date, name_odds double, city_odds double, day_odds double"
+    day = dt.date(2024, 5, 1)
+    rows = spark.createDataFrame([(1, "rare", "york", day, 3.0, 5.0, 5.0), (2, "usual", "york", day, 0.4, 5.0, 2.0),
+                                  (3, "common", "york", day, 0.01, 5.0, 5.0), (4, "usual", None, day, 0.4, None, 2.0)], columns)
+
+    def keys(**how):
+        return Counter(row.customer_id for row in duplicates.with_rare_keys(rows, 1.0, **how).collect())
+    assert keys() == {1: 4, 2: 2}
+    assert keys(fewest=True) == {1: 1, 2: 1}
